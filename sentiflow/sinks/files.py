@@ -60,6 +60,7 @@ def read_prepared_copy(spark, csv_path: str, columns: list[str]) -> DataFrame:
         spark.read.schema(schema)
         .option("header", "true")
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .csv(csv_path)
     )

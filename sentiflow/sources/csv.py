@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from sentiflow.schemas import PREPARED_CSV, RAW_CORPUS
 
+# Only an unquoted empty field is null; a quoted empty field ("") is an empty
+# string. The reader's null marker is set to a character that does not occur
+# in text so that the two stay distinct.
+NULL_MARKER = "\u0000"
+
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the headerless labelled corpus as ``_c0 int, _c1 .. _c5 string``."""
@@ -22,6 +27,7 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
         spark.read.schema(RAW_CORPUS)
         .option("header", "false")
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -34,6 +40,7 @@ def read_prepared_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         spark.read.schema(PREPARED_CSV)
         .option("header", "true")
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
@@ -50,6 +57,7 @@ def stream_prepared_csv(
         spark.readStream.schema(PREPARED_CSV)
         .option("header", "true")
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", "true")
     )
     if max_files_per_trigger:

@@ -56,8 +56,11 @@ def parse_feed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
     )
     blank = _is_blank(F.col(line_col))
+    # A JSON object text ends with its closing brace; anything after it
+    # (which the parser would ignore) makes the line malformed.
+    closed = F.col(line_col).rlike(r"(?U)\}\s*\z")
     obj = F.when(
-        ~blank & parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed
+        ~blank & closed & parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed
     )
     return (
         df.withColumn("__blank", blank)
