@@ -18,13 +18,18 @@ from sentiflow.operators import corpus as C
 from sentiflow.operators import sketches
 from sentiflow.sinks import files as sinks
 from sentiflow.sources.csv import read_raw_csv
-from sentiflow.sources.tables import read_table
+from sentiflow.sources.tables import read_spread, read_table
 
 
 def raw_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "corpus_raw")
 
 
+def corpus_for_text_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw corpus spread over the cluster for cleaning and stemming."""
+    return read_spread(spark, tables_dir, "corpus_raw")
+
+
 # -- projections and filters ----------------------------------------------
 
 PROJECT_COLUMNS_SQL = "SELECT _c0, _c5 FROM corpus_raw"
@@ -163,17 +168,17 @@ def strip_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and fully cleaned text of every corpus row."""
-    return C.clean_corpus(raw_corpus(spark, tables_dir))
+    return C.clean_corpus(corpus_for_text_work(spark, tables_dir))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and token list of the cleaned text of every corpus row."""
-    return C.tokenize_corpus(raw_corpus(spark, tables_dir))
+    return C.tokenize_corpus(corpus_for_text_work(spark, tables_dir))
 
 
 def stem_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and Porter-stemmed token list of every corpus row."""
-    tokens = C.tokenize_corpus(raw_corpus(spark, tables_dir))
+    tokens = C.tokenize_corpus(corpus_for_text_work(spark, tables_dir))
     return tokens.select("score", stemming.stem_tokens("words").alias("words"))
 
 
@@ -182,22 +187,22 @@ def stem_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_terms(spark: SparkSession, tables_dir: str, k: int = 500) -> DataFrame:
     """The 500 most frequent cleaned terms: the data behind a word cloud."""
-    return C.top_terms(C.tokenize_corpus(raw_corpus(spark, tables_dir)), k)
+    return C.top_terms(C.tokenize_corpus(corpus_for_text_work(spark, tables_dir)), k)
 
 
 def label_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences and posts per term for negative and positive posts."""
-    return C.label_term_counts(C.tokenize_corpus(raw_corpus(spark, tables_dir)))
+    return C.label_term_counts(C.tokenize_corpus(corpus_for_text_work(spark, tables_dir)))
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent cleaned terms estimated with bounded summaries per partition."""
-    return sketches.approx_top_terms(C.tokenize_corpus(raw_corpus(spark, tables_dir)))
+    return sketches.approx_top_terms(C.tokenize_corpus(corpus_for_text_work(spark, tables_dir)))
 
 
 def token_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of post length in tokens."""
-    tokens = C.tokenize_corpus(raw_corpus(spark, tables_dir))
+    tokens = C.tokenize_corpus(corpus_for_text_work(spark, tables_dir))
     rows = tokens.where(
         F.col("words").isNotNull() & F.col("score").isin(S.NEGATIVE, S.NEUTRAL, S.POSITIVE)
     ).select("score", F.size("words").alias("length"))
@@ -279,7 +284,7 @@ def prepared_rows(df: DataFrame, stem: bool = True) -> DataFrame:
 def write_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the unstemmed prepared corpus as Parquet plus a CSV copy with the
     token list as JSON text; return the Parquet table read back."""
-    rows = prepared_rows(raw_corpus(spark, tables_dir), stem=False)
+    rows = prepared_rows(corpus_for_text_work(spark, tables_dir), stem=False)
     run = session.new_run_folder(spark, "prepared")
     sinks.write_prepared(rows, f"{run}/table", f"{run}/csv")
     return spark.read.parquet(f"{run}/table")
@@ -294,7 +299,7 @@ def prepare_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw = raw_corpus(spark, tables_dir)
     target = session.new_run_folder(spark, "prepared_corpus")
-    prepared_rows(raw).write.parquet(target)
+    prepared_rows(corpus_for_text_work(spark, tables_dir)).write.parquet(target)
     stored = spark.read.parquet(target)
     n_in, n_out = raw.count(), stored.count()
     if n_in != n_out:

@@ -10,11 +10,12 @@ from sentiflow.functions import text as X
 from sentiflow.operators import feed as OF
 from sentiflow.sinks.files import write_text_lines
 from sentiflow.sources import feed as SF
-from sentiflow.sources.tables import read_table
+from sentiflow.sources.tables import read_spread, read_table
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    """Raw feed lines, spread over the cluster for JSON parsing."""
+    return read_spread(spark, tables_dir, "feed_lines")
 
 
 def ingest_json_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

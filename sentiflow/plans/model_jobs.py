@@ -34,6 +34,11 @@ STANDARD_RECIPE = {"text": "clean_text", "tokens": "whitespace", "stem": False}
 
 
 def prepared_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared corpus rows as stored.
+
+    Training passes carry dense per-bucket arrays per partition, so the stored
+    partitioning is kept rather than spread further.
+    """
     return read_table(spark, tables_dir, "prepared_rows")
 
 

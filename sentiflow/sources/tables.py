@@ -13,3 +13,23 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored Parquet table; filters and projections push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the cluster before heavy per-row work.
+
+    A table stored as one file (or one row group) scans in a single task;
+    text cleaning, stemming and hashing would then run on one core. When the
+    scan has fewer partitions than the default parallelism, rows are dealt
+    round-robin to that many partitions. Large multi-file inputs already have
+    enough partitions and are left as they are, so they pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a stored table, spread over the cluster for heavy per-row work."""
+    return spread(read_table(spark, tables_dir, name))

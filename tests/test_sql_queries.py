@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of, sql_rows
+from compare import duck, rows_of, sql_rows
 from sentiflow.plans import batch_jobs as bj
 from sentiflow.plans import corpus_jobs as cj
 from sentiflow.plans import document_jobs as dj
