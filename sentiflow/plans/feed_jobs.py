@@ -139,3 +139,10 @@ def filter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     relay = read_table(spark, tables_dir, "relay_lines")
     text = relay.select("line_id", X.decode_frame("value").alias("text")).where(F.col("text").isNotNull())
     return text.select("line_id", X.filter_tokens(X.split_on_spaces("text")).alias("words"))
+
+
+def feed_rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines per status and rejection reason: how much of the feed is
+    lost to each rule, for monitoring the quarantine."""
+    checked = SF.validate_feed_lines(feed_lines(spark, tables_dir))
+    return checked.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

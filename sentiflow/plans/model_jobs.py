@@ -219,3 +219,48 @@ def score_token_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "list_id", F.size("words").cast("int").alias("n_tokens"), "prediction"
     )
+
+
+TERM_POLARITY_SQL = """
+WITH rows AS (
+  SELECT score,
+         list_transform(regexp_extract_all(words, '''[^'']*''|"[^"]*"'), lambda t: t[2:-2]) AS w
+  FROM prepared_rows
+  WHERE file_name LIKE 'train\\_%' ESCAPE '\\' AND score IN (0, 4)),
+terms AS (SELECT score, unnest(w) AS term FROM rows),
+per AS (SELECT term, count_if(score = 4)::BIGINT AS n_pos, count_if(score = 0)::BIGINT AS n_neg
+        FROM terms GROUP BY term),
+tot AS (SELECT sum(n_pos) AS tp, sum(n_neg) AS tn, count(*) AS v FROM per)
+SELECT term, n_pos, n_neg,
+       ln((n_pos + 1) / (tp + v)) - ln((n_neg + 1) / (tn + v)) AS log_odds
+FROM per, tot
+"""
+
+
+def term_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term of the training files: occurrences in positive and negative
+    posts and the smoothed log-odds ln((n_pos+1)/(T_pos+V)) - ln((n_neg+1)/(T_neg+V)),
+    with T the class token totals and V the number of distinct terms; the
+    readable counterpart of the hashed Naive Bayes model."""
+    rows = training_rows(spark, tables_dir).where(F.col("score").isin(0, 4))
+    per = (
+        rows.select("score", F.explode("words").alias("term"))
+        .groupBy("term")
+        .agg(
+            F.count_if(F.col("score") == 4).cast("long").alias("n_pos"),
+            F.count_if(F.col("score") == 0).cast("long").alias("n_neg"),
+        )
+    )
+    totals = per.agg(
+        F.sum("n_pos").alias("tp"), F.sum("n_neg").alias("tn"), F.count(F.lit(1)).alias("v")
+    ).first()
+    tp, tn, v = (totals.tp or 0), (totals.tn or 0), totals.v
+    return per.select(
+        "term",
+        "n_pos",
+        "n_neg",
+        (
+            F.log((F.col("n_pos") + 1) / F.lit(float(tp + v)))
+            - F.log((F.col("n_neg") + 1) / F.lit(float(tn + v)))
+        ).alias("log_odds"),
+    )

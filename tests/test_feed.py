@@ -151,3 +151,11 @@ def test_validation_handles_made_up_lines(spark):
     got = [(r.status, r.reason) for r in SF.validate_feed_lines(df).orderBy("line_id").collect()]
     want = [B.validate(line)[:2] for line in lines]
     assert got == want
+
+
+def test_feed_rejection_reasons(spark, odd, expected):
+    want = {}
+    for _, status, reason, _, _ in expected.values():
+        want[(status, reason)] = want.get((status, reason), 0) + 1
+    got = {(r.status, r.reason): r.n_lines for r in fj.feed_rejection_reasons(spark, odd).collect()}
+    assert got == want

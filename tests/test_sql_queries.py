@@ -37,6 +37,7 @@ PAIRS = [
     (bj.batch_gap_report, bj.BATCH_GAP_REPORT_SQL),
     (bj.prediction_counts_by_batch, bj.PREDICTION_COUNTS_BY_BATCH_SQL),
     (bj.split_fields, bj.SPLIT_FIELDS_SQL),
+    (mj.term_polarity, mj.TERM_POLARITY_SQL),
 ]
 
 
