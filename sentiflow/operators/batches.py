@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow import settings as S
+_SCORED_LINE = r"  SENTIMENT SCORE: (-?[0-9]+(?:\.[0-9]+)?)\z"
 
-_SCORED_LINE = r"  SENTIMENT SCORE: ([0-9]+(?:\.[0-9]+)?)\z"
+# Largest expected-batch grid that is broadcast; longer runs are joined by
+# shuffling both sides on the batch time.
+MAX_BROADCAST_BATCHES = 1_000_000
 
 
 def batch_ms(folder: Column | str, prefix: str = "out-") -> Column:
@@ -55,7 +57,8 @@ def batch_gap_report(files: DataFrame, lo: int, hi: int, step: int = 2000) -> Da
     """Per expected batch: 'missing', 'empty' (markers only) or 'data', and lines.
 
     The expected grid has ``(hi - lo) / step + 1`` rows, fixed by the run's
-    parameters, so it is broadcast to the per-folder counts.
+    parameters; it is broadcast to the per-folder counts when that is at most
+    ``MAX_BROADCAST_BATCHES`` rows.
     """
     ms = batch_ms("folder")
     per_folder = (
@@ -64,7 +67,9 @@ def batch_gap_report(files: DataFrame, lo: int, hi: int, step: int = 2000) -> Da
         .agg(F.count(F.col("line")).alias("n_lines"))
     )
     grid = expected_batches(files.sparkSession, lo, hi, step)
-    joined = per_folder.join(F.broadcast(grid), "batch_ms", "right")
+    if (hi - lo) // step + 1 <= MAX_BROADCAST_BATCHES:
+        grid = F.broadcast(grid)
+    joined = per_folder.join(grid, "batch_ms", "right")
     return joined.select(
         "batch_ms",
         F.when(F.col("n_lines").isNull(), "missing")
@@ -107,10 +112,3 @@ def piece_counts(lines: DataFrame, group_cols: tuple[str, ...] = ("folder",)) ->
         .groupBy(*group_cols, "piece")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def scored_line(text: Column | str, prediction: Column | str) -> Column:
-    """Render scored text as stored in ``out-`` folders."""
-    c = F.col(text) if isinstance(text, str) else text
-    p = F.col(prediction) if isinstance(prediction, str) else prediction
-    return F.concat(c, F.lit(S.SCORE_MARKER), p.cast("double").cast("string"))

@@ -62,11 +62,11 @@ def batch_gap_report(
 
 PREDICTION_COUNTS_BY_BATCH_SQL = """
 SELECT CAST(substr(folder, 5) AS BIGINT) AS batch_ms,
-       CAST(regexp_extract(line, '  SENTIMENT SCORE: ([0-9]+(\\.[0-9]+)?)$', 1) AS DOUBLE) AS score,
+       CAST(regexp_extract(line, '  SENTIMENT SCORE: (-?[0-9]+(\\.[0-9]+)?)$', 1) AS DOUBLE) AS score,
        count(*)::BIGINT AS n
 FROM batch_files
 WHERE regexp_full_match(folder, 'out-[0-9]+')
-  AND regexp_matches(line, '  SENTIMENT SCORE: [0-9]+(\\.[0-9]+)?$')
+  AND regexp_matches(line, '  SENTIMENT SCORE: -?[0-9]+(\\.[0-9]+)?$')
 GROUP BY 1, 2
 """
 

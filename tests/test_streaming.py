@@ -149,3 +149,60 @@ def test_text_folder_stream(spark, tmp_path):
     counts = jobs.batch_piece_counts(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"))
     got = {(r.folder, r.piece): r.n for r in counts.collect()}
     assert got == {("out-1000", "a"): 2, ("out-1000", "b"): 1, ("out-3000", "x"): 2, ("out-3000", ""): 1}
+
+
+def _drop_last_commit(checkpoint: str) -> None:
+    """Forget the last committed batch so the restarted query replays it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_replayed_batch_adds_no_lines(spark, tmp_path, relay_dir):
+    out, ck = str(tmp_path / "txt"), str(tmp_path / "ck")
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    jobs.write_text_batches(spark, stream, out, ck)
+    _drop_last_commit(ck)
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    again = jobs.write_text_batches(spark, stream, out, ck)
+    assert sorted(r.value for r in again.collect()) == sorted(TEXTS)
+
+
+def test_time_bound_stop_then_resume(spark, tmp_path, relay_dir):
+    out, ck = str(tmp_path / "cap"), str(tmp_path / "ck")
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    first = jobs.capture_lines(spark, stream, out, ck, batch_seconds=2.0, max_seconds=3.0)
+    assert first.count() < len(TEXTS)
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    got = jobs.capture_lines(spark, stream, out, ck, batch_seconds=0.5)
+    assert sorted(r.line_id for r in got.collect()) == list(range(len(TEXTS)))
+
+
+def test_dedupe_across_restart(spark, tmp_path):
+    # made-up feed lines: post 1 delivered again after the restart
+    def line(post_id, text):
+        return ('{"post_id": %d, "text": "%s", "source": "<a>Chatter</a>", '
+                '"place": {"country_code": "US"}}' % (post_id, text))
+
+    feed_dir = str(tmp_path / "feed")
+    first = [(1, dt.datetime(2021, 12, 20, 20, 0, 1), line(1, "first")),
+             (2, dt.datetime(2021, 12, 20, 20, 0, 2), line(2, "other"))]
+    _write_chunks(spark, first, FEED_LINES, feed_dir, per_file=1)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=1)
+    jobs.first_deliveries(spark, feed, out, ck)
+    later = [(5, dt.datetime(2021, 12, 20, 20, 5, 0), line(1, "again")),
+             (6, dt.datetime(2021, 12, 20, 20, 6, 0), line(3, "new"))]
+    more = str(tmp_path / "more")
+    _write_chunks(spark, later, FEED_LINES, more, per_file=1)
+    for name in os.listdir(more):
+        if name.endswith(".parquet"):
+            target = os.path.join(feed_dir, "late-" + name)
+            os.rename(os.path.join(more, name), target)
+            os.utime(target, None)
+    feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=1)
+    got = jobs.first_deliveries(spark, feed, out, ck)
+    assert sorted((r.post_id, r.line_id, r.text) for r in got.collect()) == [
+        (1, 1, "first"), (2, 2, "other"), (3, 6, "new")]
