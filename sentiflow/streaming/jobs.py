@@ -107,6 +107,8 @@ def capture_lines(
     """
     writer = lines.select("line_id", "value").writeStream.foreachBatch(_overwrite_parquet(out_root))
     runner.run(writer, checkpoint, processing_seconds=batch_seconds, max_seconds=max_seconds)
+    if not _has_batches(spark, out_root):
+        return spark.createDataFrame([], "line_id long, value string, batch_id long")
     return read_batches(spark, out_root).select("line_id", "value", "batch_id")
 
 

@@ -89,7 +89,9 @@ def test_frame_round_trip_and_decoding(spark):
 
 
 def test_frame_lines_match_rules(spark, odd):
-    got = {r.line_id: (r.framed, r.text) for r in __import__("sentiflow.plans.feed_jobs", fromlist=["x"]).frame_lines(spark, odd).collect()}
+    from sentiflow.plans import feed_jobs as fj
+
+    got = {r.line_id: (r.framed, r.text) for r in fj.frame_lines(spark, odd).collect()}
     relay = spark.read.parquet(f"{odd}/relay_lines.parquet").collect()
     for r in relay:
         text = B.decode_frame(r.value)
@@ -146,5 +148,9 @@ def test_annotate_and_hashtags(spark):
 
 
 def test_cleaning_stays_in_the_jvm(spark, sf001):
-    plan = cj.clean_text(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
+    from sentiflow.operators.corpus import clean_corpus
+
+    narrow = clean_corpus(cj.raw_corpus(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in narrow and "ArrowEvalPython" not in narrow and "Exchange" not in narrow
+    job = cj.clean_text(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in job and "hashpartitioning" not in job
