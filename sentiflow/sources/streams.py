@@ -52,3 +52,23 @@ def text_folder_stream(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
+
+
+def read_batch_folders(spark: SparkSession, root: str, folders: str = "*") -> DataFrame:
+    """Lines of the per-batch text folders under ``root`` as a batch table.
+
+    Returns (folder, file_name, line_no, line), the shape the batch-folder
+    operators take. Each file is read whole so its line numbers are exact;
+    batch files are one micro-batch each, so files stay small. Marker and
+    hidden files (names starting with '_' or '.') are skipped by the reader.
+    """
+    files = spark.read.text(f"{root.rstrip('/')}/{folders}/*", wholetext=True)
+    path = F.col("_metadata.file_path")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
+    return files.select(
+        F.element_at(F.split(path, "/"), -2).alias("folder"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.when(F.col("value") != "", F.split(body, "\n", -1)).otherwise(F.array().cast("array<string>")).alias("lines"),
+    ).select("folder", "file_name", F.posexplode("lines").alias("line_no", "line")).select(
+        "folder", "file_name", F.col("line_no").cast("int"), "line"
+    )

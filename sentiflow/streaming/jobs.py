@@ -160,6 +160,25 @@ def _has_batches(spark: SparkSession, root: str) -> bool:
     return any(name.startswith("batch_id=") for name in list_children(spark, root))
 
 
+def cap_stream(
+    spark: SparkSession, stream: DataFrame, n: int, out: str, checkpoint: str
+) -> DataFrame:
+    """Keep the first ``n`` rows of a stream in arrival order.
+
+    The limit is global across micro-batches (its count lives in checkpointed
+    state), so a stream cut into batches keeps the same rows as one batch.
+    """
+    return stream_to_table(spark, stream.limit(n), out, checkpoint)
+
+
+def console_preview(stream: DataFrame, n: int = 5, checkpoint: str | None = None):
+    """Print the first ``n`` rows of every micro-batch (a running preview)."""
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 # -- scoring ----------------------------------------------------------------------
 
 

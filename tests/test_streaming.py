@@ -206,3 +206,39 @@ def test_dedupe_across_restart(spark, tmp_path):
     got = jobs.first_deliveries(spark, feed, out, ck)
     assert sorted((r.post_id, r.line_id, r.text) for r in got.collect()) == [
         (1, 1, "first"), (2, 2, "other"), (3, 6, "new")]
+
+
+def test_cap_stream_counts_across_batches(spark, tmp_path, relay_dir):
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    got = jobs.cap_stream(spark, stream, 3, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(r.line_id for r in got.collect()) == [0, 1, 2]
+
+
+def test_read_batch_folders(spark, tmp_path):
+    from sentiflow.operators.batches import batch_gap_report, compact_batches
+    from sentiflow.sources.streams import read_batch_folders
+
+    root = tmp_path / "folders"
+    layout = {
+        "out-1000": {"part-00000": "a  SENTIMENT SCORE: 4.0\nb  SENTIMENT SCORE: 0.0\n", "_SUCCESS": ""},
+        "out-3000": {"_SUCCESS": ""},
+        "out-5000": {"part-00000": "c  SENTIMENT SCORE: 4.0\n", "part-00001": "d  SENTIMENT SCORE: 0.0\n"},
+        "raw-1000": {"part-00000": "0|~|0|~|0|~|0|~|0|~|a\n"},
+    }
+    for folder, files in layout.items():
+        (root / folder).mkdir(parents=True)
+        for name, body in files.items():
+            (root / folder / name).write_text(body)
+    df = read_batch_folders(spark, str(root))
+    got = sorted((r.folder, r.file_name, r.line_no, r.line) for r in df.collect())
+    assert got == [
+        ("out-1000", "part-00000", 0, "a  SENTIMENT SCORE: 4.0"),
+        ("out-1000", "part-00000", 1, "b  SENTIMENT SCORE: 0.0"),
+        ("out-5000", "part-00000", 0, "c  SENTIMENT SCORE: 4.0"),
+        ("out-5000", "part-00001", 0, "d  SENTIMENT SCORE: 0.0"),
+        ("raw-1000", "part-00000", 0, "0|~|0|~|0|~|0|~|0|~|a"),
+    ]
+    merged = [r.line for r in compact_batches(df, 1000, 5000, 2000).collect()]
+    assert merged == ["a  SENTIMENT SCORE: 4.0", "b  SENTIMENT SCORE: 0.0", "c  SENTIMENT SCORE: 4.0", "d  SENTIMENT SCORE: 0.0"]
+    gaps = {r.batch_ms: r.status for r in batch_gap_report(df, 1000, 7000, 2000).collect()}
+    assert gaps == {1000: "data", 3000: "missing", 5000: "data", 7000: "missing"}
