@@ -198,27 +198,40 @@ def train_naive_bayes(
     """
     rows = df.where(F.col(label_col).isNotNull())
     labels = label_list(rows, label_col)
+    label = F.col(label_col).cast("int").alias("label")
     if features_col is None:
-        rows = hash_tokens(rows, words_col, "__nb_features", num_features)
-        features_col = "__nb_features"
-
-    parts = rows.select(
-        F.col(label_col).cast("int").alias("label"),
-        sparse_parts(features_col).alias("p"),
-    )
-    terms = (
-        parts.select("label", F.explode(F.arrays_zip("p.indices", "p.counts")).alias("t"))
-        .groupBy("label", F.col("t.indices").alias("bucket"))
-        .agg(F.sum("t.counts").alias("count"))
-    )
-    totals = {
-        int(r.label): (int(r.n_rows), float(r.n_tokens or 0.0))
-        for r in parts.groupBy("label")
-        .agg(
+        # Count (label, term) pairs in the JVM first; only the distinct pairs
+        # are hashed, so Python work grows with the vocabulary, not the corpus.
+        words = non_null_tokens(words_col)
+        per_term = (
+            rows.select(label, F.explode(words).alias("term"))
+            .groupBy("label", "term")
+            .agg(F.count(F.lit(1)).cast("double").alias("n"))
+        )
+        hashed = hash_tokens(per_term.withColumn("__one", F.array("term")), "__one", "__v", num_features)
+        terms = (
+            hashed.select("label", sparse_parts("__v").indices[0].alias("bucket"), "n")
+            .groupBy("label", "bucket")
+            .agg(F.sum("n").alias("count"))
+        )
+        class_totals = rows.groupBy(label).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(F.size(words)).cast("double").alias("n_tokens"),
+        )
+    else:
+        parts = rows.select(label, sparse_parts(features_col).alias("p"))
+        terms = (
+            parts.select("label", F.explode(F.arrays_zip("p.indices", "p.counts")).alias("t"))
+            .groupBy("label", F.col("t.indices").alias("bucket"))
+            .agg(F.sum("t.counts").alias("count"))
+        )
+        class_totals = parts.groupBy("label").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(F.aggregate("p.counts", F.lit(0.0), lambda acc, x: acc + x)).alias("n_tokens"),
         )
-        .collect()
+    totals = {
+        int(r.label): (int(r.n_rows), float(r.n_tokens or 0.0))
+        for r in class_totals.collect()
     }
     class_rows = [(label, *totals[label]) for label in labels]
     return NaiveBayesModel(
