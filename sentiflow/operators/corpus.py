@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow import settings as S
+from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions.text import clean_text, tokenize
 
 RAW_COLUMNS = ("_c0", "_c1", "_c2", "_c3", "_c4", "_c5")
@@ -112,7 +113,7 @@ def profile_corpus(df: DataFrame, label_col: str = "_c0",
 
 def explode_terms(tokens: DataFrame, words_col: str = "words", keep: Sequence[str] = ()) -> DataFrame:
     """One row per token occurrence as ``term``."""
-    return tokens.select(*keep, F.explode(F.col(words_col)).alias("term"))
+    return explode_rows(tokens, F.col(words_col), "term", tuple(keep))
 
 
 def top_terms(tokens: DataFrame, k: int = 500, words_col: str = "words") -> DataFrame:
@@ -135,7 +136,7 @@ def label_term_counts(tokens: DataFrame, labels: Iterable[int] = (S.NEGATIVE, S.
         lambda t: F.struct(t.alias("term"), F.size(F.filter(words, lambda w: w == t)).alias("k")),
     )
     return (
-        rows.select("score", F.explode(per_post).alias("p"))
+        explode_rows(rows, per_post, "p", ("score",))
         .groupBy("score", F.col("p.term").alias("term"))
         .agg(F.sum("p.k").cast("long").alias("n"), F.count(F.lit(1)).alias("n_posts"))
     )

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from sentiflow import session
 from sentiflow import settings as S
+from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions.features import hash_tokens, non_null_tokens, sparse_parts
 
 # Largest number of distinct labels a model may have; keeps the broadcast
@@ -204,7 +205,7 @@ def train_naive_bayes(
         # are hashed, so Python work grows with the vocabulary, not the corpus.
         words = non_null_tokens(words_col)
         per_term = (
-            rows.select(label, F.explode(words).alias("term"))
+            explode_rows(rows.select(label, words.alias("words")), F.col("words"), "term", ("label",))
             .groupBy("label", "term")
             .agg(F.count(F.lit(1)).cast("double").alias("n"))
         )

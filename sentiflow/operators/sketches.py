@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentiflow.functions.arrays import explode_rows
+
 # Relative standard deviation asked of HyperLogLog++ (5% is five deviations).
 DISTINCT_RSD = 0.01
 # Groups whose estimate is below this are recounted exactly.
@@ -97,7 +99,7 @@ def approx_top_terms(
     whose estimate reaches ``min_share`` of all tokens are reported, so rare
     terms never appear and every term above ``1/100`` of the tokens does.
     """
-    terms = tokens.select(F.explode(F.col(words_col)).alias("term"))
+    terms = explode_rows(tokens, F.col(words_col), "term")
     summaries = terms.mapInPandas(
         _misra_gries(capacity), "term string, count long, seen long"
     )

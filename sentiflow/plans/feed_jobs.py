@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow import session
 from sentiflow.functions import text as X
+from sentiflow.functions.arrays import posexplode_rows
 from sentiflow.operators import feed as OF
 from sentiflow.sinks.files import write_text_lines
 from sentiflow.sources import feed as SF
@@ -130,7 +131,7 @@ def explode_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per single-space-separated word of each decoded relay line."""
     relay = read_table(spark, tables_dir, "relay_lines")
     text = relay.select("line_id", X.decode_frame("value").alias("text")).where(F.col("text").isNotNull())
-    return text.select("line_id", F.posexplode(X.split_on_spaces("text")).alias("pos", "word"))
+    return posexplode_rows(text, X.split_on_spaces("text"), "pos", "word", ("line_id",))
 
 
 def filter_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sentiflow import session
 from sentiflow.functions import text as X
+from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions.features import hash_features as hash_feature_arrays
 from sentiflow.functions.features import hash_tokens, non_null_tokens
 from sentiflow.operators import corpus as C
@@ -244,7 +245,7 @@ def term_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     readable counterpart of the hashed Naive Bayes model."""
     rows = training_rows(spark, tables_dir).where(F.col("score").isin(0, 4))
     per = (
-        rows.select("score", F.explode("words").alias("term"))
+        explode_rows(rows, F.col("words"), "term", ("score",))
         .groupBy("term")
         .agg(
             F.count_if(F.col("score") == 4).cast("long").alias("n_pos"),

@@ -62,9 +62,13 @@ def parse_feed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     obj = F.when(
         ~blank & closed & parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed
     )
+    # The parsed object comes out of a one-row generator, so filters on its
+    # fields stay above it: each line is parsed once, after any repartition.
+    with_post = df.select(
+        "*", blank.alias("__blank"), F.inline_outer(F.array(F.struct(obj.alias("post"))))
+    )
     return (
-        df.withColumn("__blank", blank)
-        .withColumn("post", obj)
+        with_post
         .withColumn("post_id", F.col("post.post_id"))
         .withColumn("created_at", F.try_to_timestamp(F.col("post.created_at")))
         .withColumn("text", F.col("post.text"))

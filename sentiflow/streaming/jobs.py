@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sentiflow.functions import stemming
+from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions import text as X
 from sentiflow.operators.batches import piece_counts
 from sentiflow.operators.documents import result_documents
@@ -252,7 +253,7 @@ def prediction_counts(
 def hashtag_counts(spark: SparkSession, feed: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Running total per lowercased hashtag over the parsed feed stream."""
     posts = SF.ingest_json_posts(feed)
-    tags = posts.select(F.explode(X.hashtags("text")).alias("tag"))
+    tags = explode_rows(posts, X.hashtags("text"), "tag")
     return running_counts(spark, tags, "tag", out_root, checkpoint)
 
 
