@@ -20,8 +20,13 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_json_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed posts of the feed lines that have text, source and place."""
-    return SF.ingest_json_posts(feed_lines(spark, tables_dir))
+    """Typed posts of the feed lines that have text, source and place; lines
+    that give no post are written with their reason to a quarantine table."""
+    checked = SF.validate_feed_lines(feed_lines(spark, tables_dir))
+    checked.where(~SF.is_post(checked)).select(
+        "line_id", "received_at", "line", "reason"
+    ).write.parquet(session.new_run_folder(spark, "ingest_quarantine"))
+    return checked.where(SF.is_post(checked)).select(*SF.POST_COLUMNS)
 
 
 def validate_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,16 @@ RESULT_DOC = T.StructType(
     ]
 )
 
+# Prepared corpus rows as stored: index, label, printed list, source file.
+PREPARED_ROWS = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("words", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
+
 # Unlabelled token lists awaiting a score.
 TOKEN_LISTS = T.StructType(
     [

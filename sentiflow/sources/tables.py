@@ -3,6 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from sentiflow import schemas
+
+# Declared schema of each stored input table; reads never infer.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "corpus_raw": schemas.RAW_CORPUS,
+    "prepared_rows": schemas.PREPARED_ROWS,
+    "feed_lines": schemas.FEED_LINES,
+    "relay_lines": schemas.RELAY_LINES,
+    "batch_files": schemas.BATCH_FILES,
+    "result_docs": schemas.RESULT_DOC,
+    "token_lists": schemas.TOKEN_LISTS,
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -11,8 +25,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one stored Parquet table with its declared schema; filters and
+    projections push into the scan."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
