@@ -10,7 +10,7 @@ over buckets can run as ordinary DataFrame operations.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +44,35 @@ def hash_tokens(
     return hasher.transform(df.withColumn(tmp, non_null_tokens(words_col))).drop(tmp)
 
 
-def _sparse_parts(v: pd.DataFrame) -> pd.DataFrame:
-    indices, counts = [], []
-    for kind, idx, vals in zip(v["type"], v["indices"], v["values"]):
-        if kind == 0:
-            indices.append(np.asarray(idx, dtype=np.int32))
-            counts.append(np.asarray(vals, dtype=np.float64))
+def as_sparse(v: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Index and value lists of a batch of vectors (Arrow struct array).
+
+    Sparse vectors pass through as they are; dense ones (rare here) are
+    converted to their non-zero entries.
+    """
+    kinds, _size, indices, values = v.flatten()
+    dense = np.asarray(kinds.to_numpy(zero_copy_only=False)) == 1
+    if not dense.any():
+        return indices.cast(pa.list_(pa.int32())), values.cast(pa.list_(pa.float64()))
+    idx_rows, val_rows = [], []
+    for is_dense, idx, vals in zip(dense, indices.to_pylist(), values.to_pylist()):
+        if is_dense:
+            arr = np.asarray(vals, dtype=np.float64)
+            nz = np.flatnonzero(arr)
+            idx_rows.append(nz.astype(np.int32).tolist())
+            val_rows.append(arr[nz].tolist())
         else:
-            dense = np.asarray(vals, dtype=np.float64)
-            nz = np.flatnonzero(dense)
-            indices.append(nz.astype(np.int32))
-            counts.append(dense[nz])
-    return pd.DataFrame({"indices": indices, "counts": counts})
+            idx_rows.append(idx)
+            val_rows.append(vals)
+    return pa.array(idx_rows, pa.list_(pa.int32())), pa.array(val_rows, pa.list_(pa.float64()))
 
 
-_sparse_parts_udf = F.pandas_udf(_sparse_parts, SPARSE_PARTS_TYPE)
+def _sparse_parts(v: pa.Array) -> pa.Array:
+    indices, counts = as_sparse(v)
+    return pa.StructArray.from_arrays([indices, counts], names=["indices", "counts"])
+
+
+_sparse_parts_udf = F.arrow_udf(_sparse_parts, SPARSE_PARTS_TYPE)
 
 
 def sparse_parts(vector: Column | str) -> Column:

@@ -3,15 +3,18 @@
 The rules follow M.F. Porter, "An algorithm for suffix stripping" (1980), as
 published: steps 1a to 5b, applied to every token whatever its length.
 Characters other than a-z count as consonants. Spark has no stemmer, so this is
-the one place the cleaning recipe runs Python: an Arrow-batched pandas UDF that
-stems each distinct token of a batch once and caches results per worker.
+the one place the cleaning recipe runs Python: an Arrow UDF that stems each
+distinct token of a batch once (results cached per worker) and rebuilds the
+lists from the batch's offsets, so no Python loop runs per row.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,16 +174,20 @@ def porter_stem(word: str) -> str:
     return _step5(w)
 
 
-def _stem_series(lists: pd.Series) -> pd.Series:
-    def stem_list(tokens):
-        if tokens is None:
-            return None
-        return [None if t is None else porter_stem(t) for t in tokens]
-
-    return lists.map(stem_list)
+def _stem_lists(lists: pa.Array) -> pa.Array:
+    tokens = lists.flatten().to_pandas()
+    codes, uniques = pd.factorize(tokens)
+    stems = np.array([porter_stem(u) for u in uniques] + [None], dtype=object)
+    stemmed = stems[np.where(codes >= 0, codes, len(uniques))]
+    offsets = np.asarray(lists.offsets)
+    return pa.ListArray.from_arrays(
+        pa.array(offsets - offsets[0], pa.int32()),
+        pa.array(stemmed, pa.string()),
+        mask=lists.is_null(),
+    )
 
 
-_stem_udf = F.pandas_udf(_stem_series, T.ArrayType(T.StringType()))
+_stem_udf = F.arrow_udf(_stem_lists, T.ArrayType(T.StringType()))
 
 
 def stem_tokens(words: Column | str) -> Column:

@@ -23,7 +23,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from sentiflow import session
 from sentiflow import settings as S
 from sentiflow.functions.arrays import explode_rows
-from sentiflow.functions.features import hash_tokens, non_null_tokens, sparse_parts
+from sentiflow.functions.features import as_sparse, hash_tokens, non_null_tokens, sparse_parts
 
 # Largest number of distinct labels a model may have; keeps the broadcast
 # log-likelihood matrix bounded (K x F doubles).
@@ -150,25 +150,24 @@ class NaiveBayesModel:
         """Predicted label (int) of a hashed term-count vector column."""
         bc = self._model_broadcast()
 
-        def predict(v: pd.DataFrame) -> pd.Series:
+        def predict(v: pa.Array) -> pa.Array:
             model = bc.value
             log_lik, log_prior, labels = model["log_lik"], model["log_prior"], model["labels"]
             n = len(v)
-            idx_lists = [np.asarray(x, dtype=np.int64) for x in v["indices"]]
-            val_lists = [np.asarray(x, dtype=np.float64) for x in v["values"]]
-            lengths = np.fromiter((len(x) for x in idx_lists), dtype=np.int64, count=n)
+            indices, values = as_sparse(v)
+            lengths = np.diff(np.asarray(indices.offsets))
+            flat_idx = np.asarray(indices.flatten().to_numpy(zero_copy_only=False), dtype=np.int64)
+            flat_val = np.asarray(values.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
             scores = np.repeat(log_prior[:, None], n, axis=1)
-            if lengths.sum() > 0:
-                flat_idx = np.concatenate(idx_lists)
-                flat_val = np.concatenate(val_lists)
+            if len(flat_idx):
                 owner = np.repeat(np.arange(n), lengths)
                 for c in range(len(labels)):
                     scores[c] += np.bincount(
                         owner, weights=log_lik[c, flat_idx] * flat_val, minlength=n
                     )
-            return pd.Series(labels[np.argmax(scores, axis=0)].astype(np.int32))
+            return pa.array(labels[np.argmax(scores, axis=0)].astype(np.int32), pa.int32())
 
-        udf = F.pandas_udf(predict, T.IntegerType())
+        udf = F.arrow_udf(predict, T.IntegerType())
         c = F.col(vector) if isinstance(vector, str) else vector
         return udf(c)
 
