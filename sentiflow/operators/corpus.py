@@ -126,19 +126,20 @@ def label_term_counts(tokens: DataFrame, labels: Iterable[int] = (S.NEGATIVE, S.
                       words_col: str = "words") -> DataFrame:
     """Per (score, term): occurrences and number of posts containing the term.
 
-    Each post's distinct terms and their in-post counts are formed inside the
-    row, so one aggregation on (score, term) gives both figures.
+    Each post contributes one (term, 1, 0) entry per token and one (term, 0, 1)
+    entry per distinct token, so a single explode and one aggregation on
+    (score, term) give both figures in time linear in the post length.
     """
     rows = tokens.where(F.col("score").isin(list(labels)))
     words = F.col(words_col)
-    per_post = F.transform(
-        F.array_distinct(words),
-        lambda t: F.struct(t.alias("term"), F.size(F.filter(words, lambda w: w == t)).alias("k")),
+    entries = F.concat(
+        F.transform(words, lambda t: F.struct(t.alias("term"), F.lit(1).alias("k"), F.lit(0).alias("d"))),
+        F.transform(F.array_distinct(words), lambda t: F.struct(t.alias("term"), F.lit(0).alias("k"), F.lit(1).alias("d"))),
     )
     return (
-        explode_rows(rows, per_post, "p", ("score",))
+        explode_rows(rows, entries, "p", ("score",))
         .groupBy("score", F.col("p.term").alias("term"))
-        .agg(F.sum("p.k").cast("long").alias("n"), F.count(F.lit(1)).alias("n_posts"))
+        .agg(F.sum("p.k").cast("long").alias("n"), F.sum("p.d").cast("long").alias("n_posts"))
     )
 
 
