@@ -38,9 +38,10 @@ def approx_distinct_per_group(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(F.col(value_col), rsd).alias("n_est"),
     )
-    small = est.where(F.col("n_est") < exact_below).select("g")
-    # The small-group table has one row per group value with a small estimate;
-    # the join keeps only rows of those groups before the exact recount.
+    # Groups with a small estimate; the semi join keeps only their rows before
+    # the exact recount. Referring to every column of ``est`` keeps both uses
+    # of it identical, so Spark computes the estimates once and reuses them.
+    small = est.where((F.col("n_est") < exact_below) & (F.col("n_rows") > 0)).select("g")
     rows = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(
         F.col("v").isNotNull()
     )
