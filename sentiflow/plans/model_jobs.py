@@ -25,6 +25,9 @@ from sentiflow.functions.features import hash_tokens, non_null_tokens
 from sentiflow.operators import corpus as C
 from sentiflow.operators.logistic import LogisticModel, train_logistic
 from sentiflow.operators.naive_bayes import NaiveBayesModel, train_naive_bayes
+from sentiflow.operators.scoring import score_text
+from sentiflow.plans.feed_jobs import feed_lines
+from sentiflow.sources.feed import accepted_posts
 from sentiflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -265,3 +268,14 @@ def term_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
             - F.log((F.col("n_neg") + 1) / F.lit(float(tn + v)))
         ).alias("log_odds"),
     )
+
+
+def client_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client application: accepted feed posts scored with the standard
+    model, how many were predicted positive, and that share."""
+    model = fit_standard_model(spark, tables_dir)
+    scored = score_text(accepted_posts(feed_lines(spark, tables_dir)), model)
+    return scored.groupBy("client").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_if(F.col("prediction") == 4).cast("long").alias("n_positive"),
+    ).withColumn("share_positive", F.col("n_positive") / F.col("n_posts"))

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from sentiflow.functions import stemming
 from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions import text as X
 from sentiflow.operators.batches import piece_counts
 from sentiflow.operators.documents import result_documents
 from sentiflow.operators.naive_bayes import NaiveBayesModel
+from sentiflow.operators.scoring import decode_relay, score_text, words_for
 from sentiflow.session import list_children
 from sentiflow.sinks import documents as store
 from sentiflow.sinks.files import read_batch_text, write_batch_text
@@ -36,43 +36,6 @@ from sentiflow.streaming import runner
 log = logging.getLogger(__name__)
 
 
-# -- shared transformations -------------------------------------------------------
-
-
-def words_for(text: Column, recipe: dict) -> Column:
-    """Token list of raw text under a model's saved preprocessing recipe."""
-    if recipe.get("text", "clean_text") == "clean_text":
-        words = X.clean_tokens(text)
-    else:
-        words = X.tokenize(text)
-    if recipe.get("stem"):
-        words = stemming.stem_tokens(words)
-    return words
-
-
-def score_text(
-    df: DataFrame, model: NaiveBayesModel, text_col: str = "text", null_text_scored: bool = True
-) -> DataFrame:
-    """Add ``words``, ``n_tokens`` and ``prediction`` for a text column.
-
-    Null text gives empty words; its prediction is the prior's class, or null
-    when ``null_text_scored`` is off.
-    """
-    words = F.coalesce(words_for(F.col(text_col), model.recipe), F.array().cast("array<string>"))
-    scored = model.predict(df.withColumn("words", words), "words")
-    scored = scored.withColumn("n_tokens", F.size("words").cast("int"))
-    if not null_text_scored:
-        scored = scored.withColumn(
-            "prediction", F.when(F.col(text_col).isNotNull(), F.col("prediction"))
-        )
-    return scored
-
-
-def decode_relay(lines: DataFrame) -> DataFrame:
-    """Relay lines with their framed text decoded."""
-    return lines.withColumn("text", X.decode_frame("value"))
-
-
 def _overwrite_parquet(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
@@ -257,6 +220,40 @@ def hashtag_counts(spark: SparkSession, feed: DataFrame, out_root: str, checkpoi
     return running_counts(spark, tags, "tag", out_root, checkpoint)
 
 
+def post_windows(
+    spark: SparkSession,
+    feed: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    window: str = "5 minutes",
+    watermark: str = "45 minutes",
+) -> DataFrame:
+    """Posts per client in event-time windows of ``created_at``.
+
+    A watermark bounds the state: a window is kept until the latest creation
+    time seen passes its end by ``watermark``, and posts arriving later than
+    that are dropped by design. Each batch writes the windows it updated; the
+    final count per window is the latest written.
+    """
+    posts = SF.ingest_json_posts(feed, keep_client=True).where(F.col("created_at").isNotNull())
+    counts = (
+        posts.withWatermark("created_at", watermark)
+        .groupBy(F.window("created_at", window).alias("w"), "client")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "client", "n"
+        )
+    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(_overwrite_parquet(out_root))
+    runner.run(writer, checkpoint)
+    if not _has_batches(spark, out_root):
+        return spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, client string, n long"
+        )
+    updates = read_batches(spark, out_root)
+    return latest_per_key(updates, ["window_start", "window_end", "client"])
+
+
 # -- de-duplication -----------------------------------------------------------------
 
 _FIRST_DELIVERY = T.StructType(

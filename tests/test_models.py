@@ -149,3 +149,17 @@ def test_scoring_plan_has_no_shuffle(spark, sf01, model):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_client_sentiment(spark, sf01, model):
+    from sentiflow.operators.scoring import score_text
+    from sentiflow.sources.feed import accepted_posts
+
+    feed = spark.read.parquet(f"{sf01}/feed_lines.parquet")
+    scored = score_text(accepted_posts(feed), model).collect()
+    want = {}
+    for r in scored:
+        n, pos = want.get(r.client, (0, 0))
+        want[r.client] = (n + 1, pos + (r.prediction == 4))
+    got = {r.client: (r.n_posts, r.n_positive) for r in mj.client_sentiment(spark, sf01).collect()}
+    assert got == want

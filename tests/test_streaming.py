@@ -242,3 +242,22 @@ def test_read_batch_folders(spark, tmp_path):
     assert merged == ["a  SENTIMENT SCORE: 4.0", "b  SENTIMENT SCORE: 0.0", "c  SENTIMENT SCORE: 4.0", "d  SENTIMENT SCORE: 0.0"]
     gaps = {r.batch_ms: r.status for r in batch_gap_report(df, 1000, 7000, 2000).collect()}
     assert gaps == {1000: "data", 3000: "missing", 5000: "data", 7000: "missing"}
+
+
+def test_event_time_windows_with_watermark(spark, tmp_path):
+    # made-up feed lines: two clients, one post arriving out of order
+    def line(post_id, minute, client):
+        return ('{"post_id": %d, "created_at": "2021-12-20T20:%02d:30.000Z", "text": "hi", '
+                '"source": "<a>%s</a>", "place": {"country_code": "US"}}' % (post_id, minute, client))
+
+    rows = [
+        (1, dt.datetime(2021, 12, 20, 20, 1), line(1, 1, "Chatter")),
+        (2, dt.datetime(2021, 12, 20, 20, 7), line(2, 7, "Chatter")),
+        (3, dt.datetime(2021, 12, 20, 20, 8), line(3, 2, "Natter")),
+        (4, dt.datetime(2021, 12, 20, 20, 9), line(4, 3, "Chatter")),
+    ]
+    feed_dir = _write_chunks(spark, rows, FEED_LINES, str(tmp_path / "feed"), per_file=1)
+    feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=1)
+    got = jobs.post_windows(spark, feed, str(tmp_path / "w"), str(tmp_path / "ck"))
+    counts = {(r.window_start.minute, r.client): r.n for r in got.collect()}
+    assert counts == {(0, "Chatter"): 2, (5, "Chatter"): 1, (0, "Natter"): 1}
