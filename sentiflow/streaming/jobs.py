@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -26,7 +26,7 @@ from sentiflow.functions import text as X
 from sentiflow.operators.batches import piece_counts
 from sentiflow.operators.documents import result_documents
 from sentiflow.operators.naive_bayes import NaiveBayesModel
-from sentiflow.operators.scoring import decode_relay, score_text, words_for
+from sentiflow.operators.scoring import decode_relay, score_text
 from sentiflow.session import list_children
 from sentiflow.sinks import documents as store
 from sentiflow.sinks.files import read_batch_text, write_batch_text
