@@ -24,7 +24,7 @@ from sentiflow.functions.features import hash_features as hash_feature_arrays
 from sentiflow.functions.features import hash_tokens, non_null_tokens
 from sentiflow.operators import corpus as C
 from sentiflow.operators.logistic import LogisticModel, train_logistic
-from sentiflow.operators.naive_bayes import NaiveBayesModel, train_naive_bayes
+from sentiflow.operators.naive_bayes import NaiveBayesModel, label_list, train_naive_bayes
 from sentiflow.operators.scoring import score_text
 from sentiflow.plans.feed_jobs import feed_lines
 from sentiflow.sources.feed import accepted_posts
@@ -117,12 +117,7 @@ def train_naive_bayes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How class indexes map back to labels for the standard model."""
-    labels = sorted(
-        int(r[0])
-        for r in train_file_rows(prepared_table(spark, tables_dir))
-        .where(F.col("score").isNotNull())
-        .select("score").distinct().limit(64).collect()
-    )
+    labels = label_list(train_file_rows(prepared_table(spark, tables_dir)), "score")
     return spark.createDataFrame(
         [(float(i), label) for i, label in enumerate(labels)], "index double, label int"
     )
