@@ -261,3 +261,14 @@ def test_event_time_windows_with_watermark(spark, tmp_path):
     got = jobs.post_windows(spark, feed, str(tmp_path / "w"), str(tmp_path / "ck"))
     counts = {(r.window_start.minute, r.client): r.n for r in got.collect()}
     assert counts == {(0, "Chatter"): 2, (5, "Chatter"): 1, (0, "Natter"): 1}
+
+
+def test_one_micro_batch_yields_both_labels(spark, tmp_path, model_path):
+    rows = [(i, dt.datetime(2021, 12, 20, 21, 0, i), t) for i, t in enumerate(TEXTS)]
+    single = _write_chunks(spark, rows, RELAY_LINES, str(tmp_path / "one"), per_file=len(rows))
+    stream = table_file_stream(spark, single, RELAY_LINES)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    got = jobs.score_relay_idempotent(spark, stream, model_path, out, ck)
+    batches = {r.batch_id for r in jobs.read_batches(spark, out).collect()}
+    assert batches == {0}
+    assert {r.prediction for r in got.collect() if r.prediction is not None} == {0, 4}
