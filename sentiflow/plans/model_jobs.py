@@ -274,3 +274,38 @@ def client_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("prediction") == 4).cast("long").alias("n_positive"),
     ).withColumn("share_positive", F.col("n_positive") / F.col("n_posts"))
+
+
+def corpus_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit both classifiers end to end from the raw corpus.
+
+    The raw labelled corpus is cleaned, tokenized and stemmed, its negative
+    and positive rows hashed once into a persisted feature table, and Naive
+    Bayes and logistic regression fitted on it and saved. One row per model:
+    training rows, correct training predictions and training accuracy.
+    """
+    from sentiflow.plans.corpus_jobs import corpus_for_text_work, prepared_rows
+
+    run = session.new_run_folder(spark, "corpus_models")
+    rows = prepared_rows(corpus_for_text_work(spark, tables_dir)).where(F.col("score").isin(0, 4))
+    feats = hash_tokens(rows, "words", "features").select("score", "features")
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nb = train_naive_bayes(feats, features_col="features", recipe=STANDARD_RECIPE | {"stem": True})
+        nb.save(f"{run}/naive_bayes")
+        lr = train_logistic(feats, features_col="features", recipe=STANDARD_RECIPE | {"stem": True})
+        lr.save(f"{run}/logistic", spark)
+        results = (
+            accuracy_of(feats.withColumn("prediction", nb.predict_vector("features")))
+            .select(F.lit("naive_bayes").alias("model"), "*")
+            .unionByName(
+                accuracy_of(lr.predict_features(feats, "features")).select(F.lit("logistic").alias("model"), "*")
+            )
+            .collect()
+        )
+    finally:
+        feats.unpersist()
+    return spark.createDataFrame(
+        [(r.model, r.total, r.correct, r.accuracy) for r in results],
+        "model string, n_train long, correct long, accuracy double",
+    )

@@ -163,3 +163,11 @@ def test_client_sentiment(spark, sf01, model):
         want[r.client] = (n + 1, pos + (r.prediction == 4))
     got = {r.client: (r.n_posts, r.n_positive) for r in mj.client_sentiment(spark, sf01).collect()}
     assert got == want
+
+
+def test_corpus_model_fit(spark, sf01):
+    rows = {r.model: r for r in mj.corpus_model_fit(spark, sf01).collect()}
+    labelled = spark.read.parquet(f"{sf01}/corpus_raw.parquet").where("_c0 IN (0, 4)").count()
+    assert set(rows) == {"naive_bayes", "logistic"}
+    for r in rows.values():
+        assert r.n_train == labelled and r.accuracy > 0.7
