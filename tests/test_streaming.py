@@ -272,3 +272,20 @@ def test_one_micro_batch_yields_both_labels(spark, tmp_path, model_path):
     batches = {r.batch_id for r in jobs.read_batches(spark, out).collect()}
     assert batches == {0}
     assert {r.prediction for r in got.collect() if r.prediction is not None} == {0, 4}
+
+
+def test_socket_source_declares_lines_without_connecting(spark):
+    from sentiflow.sources.streams import socket_lines
+
+    lines = socket_lines(spark, "localhost", 5555)
+    assert lines.isStreaming and lines.columns == ["value"]
+
+
+def test_console_preview_runs(spark, tmp_path, relay_dir):
+    stream = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
+    query = jobs.console_preview(stream.select("value"), 2, str(tmp_path / "ck"))
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
