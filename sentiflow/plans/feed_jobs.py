@@ -19,25 +19,37 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_spread(spark, tables_dir, "feed_lines")
 
 
-def ingest_json_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed posts of the feed lines that have text, source and place; lines
-    that give no post are written with their reason to a quarantine table."""
+def _checked_table(spark: SparkSession, tables_dir: str, label: str) -> str:
+    """Parse and check every feed line once and store the outcome, partitioned
+    by status; the ``status=rejected`` partition is the quarantine table (raw
+    line and reason), the accepted and other parsed lines keep their post."""
     checked = SF.validate_feed_lines(feed_lines(spark, tables_dir))
-    checked.where(~SF.is_post(checked)).select(
-        "line_id", "received_at", "line", "reason"
-    ).write.parquet(session.new_run_folder(spark, "ingest_quarantine"))
-    return checked.where(SF.is_post(checked)).select(*SF.POST_COLUMNS)
+    target = session.new_run_folder(spark, label)
+    checked.select(
+        "line_id",
+        "received_at",
+        "line",
+        "reason",
+        SF.is_post(checked).alias("is_post"),
+        *[c for c in SF.POST_COLUMNS if c not in ("line_id", "received_at")],
+        "status",
+    ).write.partitionBy("status").parquet(target)
+    return target
+
+
+def ingest_json_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed posts of the feed lines that have text, source and place; every
+    line is stored with its status, so lines that give no post stay in the
+    quarantine partition with their reason."""
+    stored = spark.read.parquet(_checked_table(spark, tables_dir, "ingested_feed"))
+    return stored.where(F.col("is_post")).select(*SF.POST_COLUMNS)
 
 
 def validate_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and first rejection reason of every feed line; rejected lines are
-    written with their reason to a quarantine table."""
-    checked = SF.validate_feed_lines(feed_lines(spark, tables_dir))
-    quarantine = session.new_run_folder(spark, "feed_quarantine")
-    checked.where(F.col("status") == "rejected").select(
-        "line_id", "received_at", "line", "reason"
-    ).write.parquet(quarantine)
-    return checked.select("line_id", "status", "reason")
+    """Status and first rejection reason of every feed line; rejected lines
+    land with their reason in the quarantine partition of the stored table."""
+    stored = spark.read.parquet(_checked_table(spark, tables_dir, "checked_feed"))
+    return stored.select("line_id", "status", "reason")
 
 
 def extract_client(spark: SparkSession, tables_dir: str) -> DataFrame:
