@@ -73,6 +73,16 @@ class LogisticModel:
         return self.predict_features(hashed, "__lr_features", output_col).drop("__lr_features")
 
 
+def tree_depth(partitions: int) -> int:
+    """Depth of the gradient merge tree: two levels up to 4,096 partitions,
+    one more level for every further factor of 64, so no merge step combines
+    more than about 64 wide gradient vectors."""
+    depth = 2
+    while partitions > 64 ** depth:
+        depth += 1
+    return depth
+
+
 def train_logistic(
     df: DataFrame,
     label_col: str = "score",
@@ -97,6 +107,7 @@ def train_logistic(
         regParam=reg_param,
         elasticNetParam=0.0,
         fitIntercept=True,
+        aggregationDepth=tree_depth(rows.rdd.getNumPartitions()),
     )
     return LogisticModel(
         labels=labels, model=lr.fit(rows), num_features=num_features, recipe=dict(recipe or {})

@@ -171,3 +171,9 @@ def test_corpus_model_fit(spark, sf01):
     assert set(rows) == {"naive_bayes", "logistic"}
     for r in rows.values():
         assert r.n_train == labelled and r.accuracy > 0.7
+
+
+def test_gradient_tree_depth():
+    from sentiflow.operators.logistic import tree_depth
+
+    assert [tree_depth(n) for n in (1, 4096, 4097, 262144, 262145)] == [2, 2, 3, 3, 4]
