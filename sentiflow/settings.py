@@ -66,6 +66,5 @@ ACCEPTED_COUNTRY = "US"
 ACCEPTED_CLIENT_SUBSTRING = "tter"
 ACCEPTED_CAP = 1000
 
-# Capture runs: batch interval and run length in seconds.
+# Capture runs: micro-batch interval in seconds.
 BATCH_INTERVAL_SECONDS = 2
-CAPTURE_SECONDS = 60

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sentiflow.functions.arrays import explode_rows
+from sentiflow import settings as S
 from sentiflow.functions import text as X
 from sentiflow.operators.batches import piece_counts
 from sentiflow.operators.documents import result_documents
@@ -61,7 +62,7 @@ def capture_lines(
     lines: DataFrame,
     out_root: str,
     checkpoint: str,
-    batch_seconds: float = 2.0,
+    batch_seconds: float = S.BATCH_INTERVAL_SECONDS,
     max_seconds: float | None = None,
 ) -> DataFrame:
     """Store raw relay lines per micro-batch (fixed interval, checkpointed).
