@@ -2,8 +2,7 @@
 
 Checkpoints, staged tables, saved models and job outputs live under the
 folder the cluster names in ``spark.checkpoint.dir``. Every job run takes a
-fresh sub-folder, so reruns never collide and nothing is removed that the run
-did not create. Only a local session without that setting gets a private
+fresh sub-folder, so reruns never collide; the library removes nothing. Only a local session without that setting gets a private
 temporary folder, which is then registered as its checkpoint directory.
 """
 
@@ -49,12 +48,6 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-supported file system."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside a folder; empty if it is absent."""
     fs, hpath = _fs_path(spark, path)
@@ -63,13 +56,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never call it on input paths)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def write_json_settings(spark: SparkSession, path: str, text: str) -> None:
     """Store a small JSON document as a one-line text file at ``path``."""
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode(
