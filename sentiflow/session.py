@@ -2,8 +2,9 @@
 
 Checkpoints, staged tables, saved models and job outputs live under the
 folder the cluster names in ``spark.checkpoint.dir``. Every job run takes a
-fresh sub-folder, so reruns never collide; the library removes nothing. Only a local session without that setting gets a private
-temporary folder, which is then registered as its checkpoint directory.
+fresh sub-folder, so reruns never collide; the library removes nothing. Only
+a local session without that setting gets a private temporary folder, which
+is then registered as its checkpoint directory.
 """
 
 from __future__ import annotations
