@@ -159,3 +159,24 @@ def test_feed_rejection_reasons(spark, odd, expected):
         want[(status, reason)] = want.get((status, reason), 0) + 1
     got = {(r.status, r.reason): r.n_lines for r in fj.feed_rejection_reasons(spark, odd).collect()}
     assert got == want
+
+
+def test_subscription_can_require_all_conditions(spark):
+    from sentiflow.operators.feed import filter_subscription
+
+    # made-up posts: language, box and keyword in different combinations
+    posts = spark.createDataFrame(
+        [
+            (1, "en", -74.0, 40.7, "new iPhone"),
+            (2, "en", -74.0, 40.7, "no keyword"),
+            (3, "en", None, None, "IPHONE only"),
+            (4, "fr", -74.0, 40.7, "iphone"),
+            (5, None, -74.0, 40.7, "iphone"),
+            (6, "en", 10.0, 40.7, "nothing"),
+        ],
+        "line_id long, lang string, lon double, lat double, text string",
+    )
+    either = sorted(r.line_id for r in filter_subscription(posts).collect())
+    both = sorted(r.line_id for r in filter_subscription(posts, require_all=True).collect())
+    assert either == [1, 2, 3]
+    assert both == [1]
