@@ -53,7 +53,11 @@ def parse_feed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = F.from_json(
         F.col(line_col),
         FEED_POST,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": "_corrupt",
+            "allowSingleQuotes": "false",
+        },
     )
     blank = _is_blank(F.col(line_col))
     # A JSON object text ends with its closing brace; anything after it

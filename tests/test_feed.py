@@ -145,6 +145,8 @@ def test_validation_handles_made_up_lines(spark):
         '{"text": "two\\nlines", "source": "' + src + '", "place": {"country_code": "US"}}',
         '{"text": "fine", "source": "' + src + '", "place": {"country_code": "US"}} trailing',
         '{"text": "fine", "source": "' + src + '", "place": {"country_code": "US"}}',
+        "{'text': 'single', 'source': '<a>Chatter</a>', 'place': {'country_code': 'US'}}",
+        '{/* note */ "text": "x", "source": "' + src + '", "place": {"country_code": "US"}}',
     ]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
     df = df.withColumn("received_at", F.current_timestamp())
