@@ -152,12 +152,14 @@ def extract_client(source: Column | str) -> Column:
         F.regexp_extract_all(_col(source), F.lit(S.ANCHOR_PATTERN), F.lit(1)), F.lit(-1)
     )
     text = F.regexp_replace(inner, r"<[^>]*>", "")
-    return F.when(
-        text.contains("&"),
-        F.reflect(
-            F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text
-        ),
-    ).otherwise(text)
+    # HTML 4 entities plus &apos;; text the decoder rejects (an entity naming
+    # no valid character) is kept as it is rather than failing the job.
+    decoded = F.try_reflect(
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(text, F.lit("&apos;"), F.lit("'")),
+    )
+    return F.when(text.contains("&"), F.coalesce(decoded, text)).otherwise(text)
 
 
 def decode_frame(value: Column | str) -> Column:

@@ -136,6 +136,11 @@ def test_extract_client_cases(spark):
     df = spark.createDataFrame([(s,) for s in sources], "s string")
     got = [r.c for r in df.select(X.extract_client("s").alias("c")).collect()]
     assert got == ["Chatter for iPhone", "Natter Lite", "Chatter Web App & Co", None, None]
+    # made-up sources with entities a decoder may reject; they must not fail the job
+    odd_sources = ['<a>it&apos;s</a>', '<a>bad &#x110000; ref</a>', '<a>&copy; A&amp;B</a>']
+    df = spark.createDataFrame([(s,) for s in odd_sources], "s string")
+    got = [r.c for r in df.select(X.extract_client("s").alias("c")).collect()]
+    assert got == ["it's", "bad &#x110000; ref", "© A&B"]
 
 
 def test_annotate_and_hashtags(spark):
