@@ -16,12 +16,22 @@ import sys
 from sentiflow.plans import batch_jobs, corpus_jobs, document_jobs, feed_jobs, model_jobs
 
 
+# Functions of the plans that only read or prepare an input table.
+INPUT_READERS = {
+    "raw_corpus", "corpus_for_text_work", "prepared_table", "training_rows",
+    "heldout_rows", "feed_lines", "result_docs", "batch_files",
+}
+
+
 def available_jobs() -> dict:
-    """Batch jobs of ``sentiflow.plans`` that take ``(spark, tables_dir)``."""
+    """Batch jobs of ``sentiflow.plans``: functions of ``(spark, tables_dir)``
+    that return a DataFrame."""
     jobs = {}
     for module in (corpus_jobs, model_jobs, feed_jobs, document_jobs, batch_jobs):
         for name, fn in vars(module).items():
-            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+            if name.startswith("_") or name in INPUT_READERS or not inspect.isfunction(fn):
+                continue
+            if fn.__module__ != module.__name__ or fn.__annotations__.get("return") != "DataFrame":
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "tables_dir"]:
