@@ -22,44 +22,49 @@ from pyspark.sql import types as T
 _VOWELS = "aeiou"
 
 
+@lru_cache(maxsize=100_000)
+def _consonant_flags(word: str) -> tuple[bool, ...]:
+    """Whether each character is a consonant: anything but a, e, i, o, u, and
+    'y' only when it starts the word or follows a vowel."""
+    flags: list[bool] = []
+    for i, ch in enumerate(word):
+        if ch in _VOWELS:
+            flags.append(False)
+        elif ch == "y":
+            flags.append(i == 0 or not flags[i - 1])
+        else:
+            flags.append(True)
+    return tuple(flags)
+
+
 def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in _VOWELS:
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    return _consonant_flags(word)[i]
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]."""
     m = 0
     prev_vowel = False
-    for i in range(len(stem)):
-        vowel = not _is_consonant(stem, i)
-        if prev_vowel and not vowel:
+    for consonant in _consonant_flags(stem):
+        if prev_vowel and consonant:
             m += 1
-        prev_vowel = vowel
+        prev_vowel = not consonant
     return m
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonant_flags(stem))
 
 
 def _ends_double_consonant(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _is_consonant(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _consonant_flags(stem)[-1]
 
 
 def _ends_cvc(stem: str) -> bool:
-    n = len(stem)
-    return (
-        n >= 3
-        and _is_consonant(stem, n - 3)
-        and not _is_consonant(stem, n - 2)
-        and _is_consonant(stem, n - 1)
-        and stem[-1] not in "wxy"
-    )
+    if len(stem) < 3:
+        return False
+    c = _consonant_flags(stem)
+    return c[-3] and not c[-2] and c[-1] and stem[-1] not in "wxy"
 
 
 # Step 2 rules of the 1980 paper, applied when m(stem) > 0.

@@ -58,3 +58,8 @@ def test_stem_tokens_on_spark(spark):
     )
     got = [r.s for r in df.select(stem_tokens("w").alias("s")).collect()]
     assert got == [["phone", "phone", "run"], [], None]
+
+
+def test_long_tokens_stem_without_recursion():
+    assert porter_stem("y" * 5000) == "y" * 5000
+    assert porter_stem("abcdefghij" * 600).startswith("abcdefghij")
