@@ -61,5 +61,6 @@ def test_stem_tokens_on_spark(spark):
 
 
 def test_long_tokens_stem_without_recursion():
-    assert porter_stem("y" * 5000) == "y" * 5000
+    # a run of y's alternates consonant and vowel, so step 1c applies
+    assert porter_stem("y" * 5000) == "y" * 4999 + "i"
     assert porter_stem("abcdefghij" * 600).startswith("abcdefghij")
