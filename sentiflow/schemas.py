@@ -32,31 +32,26 @@ PREPARED_TABLE = T.StructType(
     ]
 )
 
-# Narrow schema of one feed JSON object; the corrupt-record column marks
-# lines that are not a JSON object.
+# Narrow schema of one feed JSON object. Every field is read as text (nested
+# objects as their JSON text) and typed afterwards, so a field of an
+# unexpected type nulls that field instead of the whole line; the
+# corrupt-record column marks lines that are not a JSON object.
 FEED_POST = T.StructType(
     [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("created_at", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("user", T.StructType([T.StructField("handle", T.StringType())])),
-        T.StructField(
-            "place",
-            T.StructType(
-                [
-                    T.StructField("country_code", T.StringType()),
-                    T.StructField("name", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("lang", T.StringType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("_corrupt", T.StringType()),
+        T.StructField(name, T.StringType())
+        for name in (
+            "post_id", "created_at", "text", "source", "user", "place", "lang", "lon", "lat",
+            "_corrupt",
+        )
     ]
 )
 
+# Fields of the nested objects of a feed post.
+FEED_PLACE = T.StructType(
+    [T.StructField("country_code", T.StringType()), T.StructField("name", T.StringType())]
+)
+FEED_USER = T.StructType([T.StructField("handle", T.StringType())])
+
 # Raw feed lines as received.
 FEED_LINES = T.StructType(
     [

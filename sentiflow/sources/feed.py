@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sentiflow import settings as S
 from sentiflow.functions.text import extract_client
-from sentiflow.schemas import FEED_POST
+from sentiflow.schemas import FEED_PLACE, FEED_POST, FEED_USER
 
 # Rejection reasons, in the order they are checked.
 REASONS = (
@@ -73,15 +73,16 @@ def parse_feed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     )
     return (
         with_post
-        .withColumn("post_id", F.col("post.post_id"))
+        .withColumn("place", F.from_json(F.col("post.place"), FEED_PLACE))
+        .withColumn("post_id", F.col("post.post_id").try_cast("long"))
         .withColumn("created_at", F.try_to_timestamp(F.col("post.created_at")))
         .withColumn("text", F.col("post.text"))
         .withColumn("source", F.col("post.source"))
-        .withColumn("country_code", F.col("post.place.country_code"))
-        .withColumn("handle", F.col("post.user.handle"))
+        .withColumn("country_code", F.col("place.country_code"))
+        .withColumn("handle", F.from_json(F.col("post.user"), FEED_USER)["handle"])
         .withColumn("lang", F.col("post.lang"))
-        .withColumn("lon", F.col("post.lon"))
-        .withColumn("lat", F.col("post.lat"))
+        .withColumn("lon", F.col("post.lon").try_cast("double"))
+        .withColumn("lat", F.col("post.lat").try_cast("double"))
         .withColumn("client", extract_client(F.col("post.source")))
     )
 
@@ -98,7 +99,7 @@ def with_status(
         .when(post.isNull(), "malformed")
         .when(F.col("text").isNull(), "no_text")
         .when(F.col("source").isNull(), "no_source")
-        .when(post["place"].isNull() | F.col("country_code").isNull(), "no_place")
+        .when(F.col("place").isNull() | F.col("country_code").isNull(), "no_place")
         .when(F.col("client").isNull(), "no_client")
         .when(F.col("country_code") != F.lit(country), "country")
         .when(~F.col("client").contains(client_substring), "client")
@@ -124,7 +125,7 @@ def is_post(parsed: DataFrame) -> Column:
         F.col("post").isNotNull()
         & F.col("text").isNotNull()
         & F.col("source").isNotNull()
-        & F.col("post.place").isNotNull()
+        & F.col("place").isNotNull()
     )
 
 

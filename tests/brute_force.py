@@ -110,7 +110,7 @@ def validate(line: str):
         return "rejected", "no_text", post, client
     if source is None:
         return "rejected", "no_source", post, client
-    if not place or place.get("country_code") is None:
+    if not isinstance(place, dict) or place.get("country_code") is None:
         return "rejected", "no_place", post, client
     if client is None:
         return "rejected", "no_client", post, client

@@ -182,3 +182,19 @@ def test_subscription_can_require_all_conditions(spark):
     both = sorted(r.line_id for r in filter_subscription(posts, require_all=True).collect())
     assert either == [1, 2, 3]
     assert both == [1]
+
+
+def test_fields_of_unexpected_type_null_only_that_field(spark):
+    # made-up feed lines whose fields carry unexpected JSON types
+    src = '<a href=\\"x\\">Chatter for iPhone</a>'
+    lines = [
+        '{"post_id": "12", "text": "a", "source": "' + src + '", "place": {"country_code": "US"}, "lon": "40.5", "lat": 10}',
+        '{"post_id": 13, "text": "b", "source": "' + src + '", "place": "US"}',
+        '{"post_id": 14, "text": "c", "source": "' + src + '", "place": {"country_code": "US"}, "user": "someone", "lon": "east"}',
+    ]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_id long, line string")
+    df = df.withColumn("received_at", F.current_timestamp())
+    got = {r.line_id: r for r in SF.validate_feed_lines(df).collect()}
+    assert (got[0].status, got[0].post_id, got[0].lon, got[0].lat) == ("accepted", 12, 40.5, 10.0)
+    assert (got[1].status, got[1].reason) == ("rejected", "no_place")
+    assert (got[2].status, got[2].handle, got[2].lon) == ("accepted", None, None)
