@@ -49,3 +49,44 @@ def test_printed_lists_round_trip(spark, lists):
     got = {r.i: r.x for r in df.select("i", X.restore_token_list("w").alias("x")).collect()}
     for i, x in enumerate(lists):
         assert got[i] == x, repr(x)
+
+
+VOCAB = st.sampled_from(["good", "bad", "phon", "", "café", "😀", "a b", "#win", "x1", "z"])
+
+
+@FAST
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 4]), st.lists(VOCAB, max_size=6)), min_size=2, max_size=40),
+    st.lists(st.lists(st.one_of(VOCAB, st.text(max_size=4)), max_size=6), min_size=1, max_size=20),
+)
+def test_naive_bayes_matches_formulas(spark, train, score):
+    from sentiflow.operators.naive_bayes import train_naive_bayes
+
+    model = train_naive_bayes(spark.createDataFrame(train, "score int, words array<string>"))
+    brute = B.BruteNaiveBayes(train)
+    df = spark.createDataFrame([(i, w) for i, w in enumerate(score)], "i int, words array<string>")
+    for r in model.predict(df).collect():
+        words = score[r.i]
+        if brute.margin(words) > 1e-9:
+            assert r.prediction == brute.predict(words), words
+
+
+@FAST
+@given(st.lists(st.integers(min_value=0, max_value=60), min_size=50, max_size=400))
+def test_heavy_hitters_within_bounds(spark, picks):
+    from collections import Counter
+
+    from sentiflow.operators.sketches import approx_top_terms
+
+    # skewed made-up terms: small numbers repeat far more often
+    terms = [f"t{p % 7 if p < 40 else p}" for p in picks]
+    rows = [(terms[i: i + 5],) for i in range(0, len(terms), 5)]
+    df = spark.createDataFrame(rows, "words array<string>").repartition(3)
+    got = {r.term: r.n_est for r in approx_top_terms(df, capacity=20).collect()}
+    counts = Counter(terms)
+    total = len(terms)
+    for term, c in counts.items():
+        if c > total / 100 and c > total / 21 + total / 1000:
+            assert term in got
+    for term, est in got.items():
+        assert est <= counts[term] and counts[term] - est <= total / 21
