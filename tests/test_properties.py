@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 import brute_force as B
 from sentiflow.functions import text as X
 
-# Pieces that exercise every cleaning rule, mixed with arbitrary characters.
+# Made-up text pieces that exercise every cleaning rule, mixed with arbitrary
+# characters.
 PIECES = st.sampled_from(
     [
         "http://t.co/x", "HTTPS://A.B/c", "www.site.org", "awww", "@user_1", "@",

@@ -8,6 +8,7 @@ import brute_force as B
 from sentiflow.functions import text as X
 from sentiflow.plans import corpus_jobs as cj
 
+# made-up post texts with the cleaned text each must give
 CASES = [
     ("I LOVE my phone!", "love phone"),
     ("go http://t.co/abc now is fun", "go now fun"),
@@ -126,6 +127,7 @@ def test_restore_token_list(spark, odd):
 
 
 def test_extract_client_cases(spark):
+    # made-up HTML source fields
     sources = [
         '<a href="https://x.example" rel="nofollow">Chatter for iPhone</a>',
         '<a href="https://x.example">Old Client</a> via <A HREF="y">Natter Lite</A>',
