@@ -18,7 +18,7 @@ from sentiflow.operators import corpus as C
 from sentiflow.operators import sketches
 from sentiflow.sinks import files as sinks
 from sentiflow.sources.csv import read_raw_csv
-from sentiflow.sources.tables import read_spread, read_table
+from sentiflow.sources.tables import read_spread, read_table, spread
 
 
 def raw_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,6 +290,23 @@ def write_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+def store_prepared(raw: DataFrame, target: str) -> DataFrame:
+    """Write the stemmed prepared corpus of ``raw`` to ``target`` as Parquet,
+    read it back and check that no row was lost or added."""
+    prepared_rows(spread(raw)).write.parquet(target)
+    stored = raw.sparkSession.read.parquet(target)
+    n_in, n_out = raw.count(), stored.count()
+    if n_in != n_out:
+        raise RuntimeError(f"prepared corpus has {n_out} rows for {n_in} input rows")
+    return stored
+
+
+def prepare_corpus_csv(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
+    """Prepare a headerless CSV corpus (declared six-field schema) into a
+    stemmed Parquet table at ``target``; returns the stored table."""
+    return store_prepared(read_raw_csv(spark, csv_path), target)
+
+
 def prepare_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the raw corpus into a stemmed training corpus stored as a table.
 
@@ -297,11 +314,5 @@ def prepare_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     JVM and only stemming uses an Arrow-batched Python UDF. The stored table is
     read back, and its row count must match the input's.
     """
-    raw = raw_corpus(spark, tables_dir)
     target = session.new_run_folder(spark, "prepared_corpus")
-    prepared_rows(corpus_for_text_work(spark, tables_dir)).write.parquet(target)
-    stored = spark.read.parquet(target)
-    n_in, n_out = raw.count(), stored.count()
-    if n_in != n_out:
-        raise RuntimeError(f"prepared corpus has {n_out} rows for {n_in} input rows")
-    return stored
+    return store_prepared(raw_corpus(spark, tables_dir), target)

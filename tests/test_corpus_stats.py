@@ -125,3 +125,14 @@ def test_prepare_corpus_keeps_every_row(spark, odd):
         for r in raw
     )
     assert sorted(repr((r.post_ref, r.score, r.words)) for r in got) == want
+
+
+def test_prepare_corpus_from_csv_matches_table_job(spark, odd):
+    from sentiflow import session
+    from sentiflow.sinks.files import write_csv
+
+    run = session.new_run_folder(spark, "prepare-csv-test")
+    write_csv(cj.raw_corpus(spark, odd), f"{run}/csv")
+    from_csv = cj.prepare_corpus_csv(spark, f"{run}/csv", f"{run}/prepared")
+    from_table = cj.prepare_corpus(spark, odd)
+    assert sorted(map(repr, from_csv.collect())) == sorted(map(repr, from_table.collect()))
