@@ -91,3 +91,15 @@ def test_heavy_hitters_within_bounds(spark, picks):
             assert term in got
     for term, est in got.items():
         assert est <= counts[term] and counts[term] - est <= total / 21
+
+
+@FAST
+@given(st.lists(st.lists(st.sampled_from(["|~|", "|", "~", "0", "x", " ", "", "\t", "é"]), max_size=8).map("".join), min_size=1, max_size=50))
+def test_frame_round_trip(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.d, r.f) for r in df.select(
+        "i", X.decode_frame(X.encode_frame("t")).alias("d"), X.is_framed(X.encode_frame("t")).alias("f")
+    ).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (t, True), t
+        assert B.decode_frame("0|~|0|~|0|~|0|~|0|~|" + t) == t
