@@ -25,7 +25,7 @@ def _string_array(values: Iterable[str]) -> Column:
 
 def strip_urls(c: Column | str) -> Column:
     """Delete web addresses (http://, https://, www.) up to the next whitespace."""
-    return F.regexp_replace(_col(c), S.URL_PATTERN, "")
+    return F.regexp_replace(_col(c), S.URL_PATTERN, "$1")
 
 
 def strip_mentions(c: Column | str) -> Column:

@@ -27,8 +27,10 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Java regular expressions used by the cleaning steps.
 # Web addresses: http://, https:// or www. at the start of a word, up to
 # whitespace. Word characters are Unicode letters, numbers (any numeric
-# category, so '½' counts) and '_'.
-URL_PATTERN = r"(?iU)(?<![\p{L}\p{N}_])(?:https?://|www\.)\S+"
+# category, so '½' counts) and '_'. Group 1 is the start of the text or the
+# one non-word character before the address (never half of a surrogate
+# pair); replacements put it back.
+URL_PATTERN = r"(?iU)(^|[^\p{L}\p{N}_\uD800-\uDFFF])(?:https?://|www\.)\S+"
 # Mentions: '@' plus ASCII letters, digits and underscores.
 MENTION_PATTERN = r"@[A-Za-z0-9_]+"
 # Whitespace runs: Unicode white space plus the separators \x1c-\x1f.
