@@ -74,10 +74,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     verify_chunks(found)
     recipe = F.transform("recipe", lambda c: c["id"]).alias("recipe")
     listed = found.select("doc_id", "row", "text_key", "text_sha256", recipe)
-    groups = listed.groupBy(F.col("recipe").alias("shared")).agg(
-        F.max("doc_id").alias("keep_id"),
-        F.max_by("row", F.coalesce("doc_id", F.lit(_LOWEST))).alias("keep_row"),
-        F.count(F.lit(1)).alias("group_size"),
+    # Stored, so that the join below may split a recipe that many documents share.
+    groups = stored(
+        listed.groupBy(F.col("recipe").alias("shared")).agg(
+            F.max("doc_id").alias("keep_id"),
+            F.max_by("row", F.coalesce("doc_id", F.lit(_LOWEST))).alias("keep_row"),
+            F.count(F.lit(1)).alias("group_size"),
+        ),
+        "recipe-groups",
     )
     return listed.join(groups, F.col("recipe") == F.col("shared")).select(
         "doc_id",
