@@ -23,7 +23,7 @@ MAX_TOKENS = 2048
 END_OF_TEXT = 1
 
 # Distinct words whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
