@@ -68,7 +68,9 @@ def dropped_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1
     its text count as one document.
     """
     hashes = stored(line_hashes(docs, min_chars), "line-hashes")
-    lost = hashes.join(common_lines(hashes, min_docs), ["a", "b"])
+    # Stored, so that the join may split a line that many documents have.
+    common = stored(common_lines(hashes, min_docs), "common-lines")
+    lost = hashes.join(common, ["a", "b"])
     return (
         lost.groupBy("doc_id", "text_key", F.shiftright("pos", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"))
