@@ -132,7 +132,7 @@ def restore_token_list(c: Column | str) -> Column:
     text = F.regexp_replace(
         _col(c), r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", "$1\\\\u00$2"
     )
-    return F.from_json(
+    parsed = F.from_json(
         text,
         "array<string>",
         {
@@ -141,6 +141,9 @@ def restore_token_list(c: Column | str) -> Column:
             "mode": "PERMISSIVE",
         },
     )
+    # Without its strings, a list is a pair of brackets around commas and blanks.
+    frame = F.regexp_replace(text, r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", "")
+    return F.when(frame.rlike(r"\A\s*\[[\s,]*\]\s*\z"), parsed)
 
 
 def extract_client(source: Column | str) -> Column:

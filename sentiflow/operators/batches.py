@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 _SCORED_LINE = r"  SENTIMENT SCORE: (-?[0-9]+(?:\.[0-9]+)?)\z"
 
-# Largest expected-batch grid that is broadcast; longer runs are joined by
-# shuffling both sides on the batch time.
-MAX_BROADCAST_BATCHES = 1_000_000
-
 
 def batch_ms(folder: Column | str, prefix: str = "out-") -> Column:
     """Epoch milliseconds of a ``<prefix><digits>`` folder name, else null."""
@@ -57,8 +53,7 @@ def batch_gap_report(files: DataFrame, lo: int, hi: int, step: int = 2000) -> Da
     """Per expected batch: 'missing', 'empty' (markers only) or 'data', and lines.
 
     The expected grid has ``(hi - lo) / step + 1`` rows, fixed by the run's
-    parameters; it is broadcast to the per-folder counts when that is at most
-    ``MAX_BROADCAST_BATCHES`` rows.
+    parameters.
     """
     ms = batch_ms("folder")
     per_folder = (
@@ -67,8 +62,6 @@ def batch_gap_report(files: DataFrame, lo: int, hi: int, step: int = 2000) -> Da
         .agg(F.count(F.col("line")).alias("n_lines"))
     )
     grid = expected_batches(files.sparkSession, lo, hi, step)
-    if (hi - lo) // step + 1 <= MAX_BROADCAST_BATCHES:
-        grid = F.broadcast(grid)
     joined = per_folder.join(grid, "batch_ms", "right")
     return joined.select(
         "batch_ms",

@@ -173,25 +173,23 @@ def handle_sentiment(df: DataFrame, handle_col: str = "_c4", label_col: str = "_
     )
 
 
-_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
-_POSTED_PATTERN = r"\A([A-Za-z]{3}) ([A-Za-z]{3}) +(\d{1,2}) (\d{2}:\d{2}:\d{2}) (UTC|GMT) (\d{4})\z"
+_POSTED_PATTERN = r"\A([A-Za-z]{3}) ([A-Za-z]{3}) +(\d{1,2} \d{2}:\d{2}:\d{2}) ([A-Z]{3,5} \d{4})\z"
 
 
 def posted_day(c: str = "_c2"):
-    """UTC date of a posting time like 'Thu Dec 09 06:50:13 UTC 2021'; else null."""
+    """UTC date of a posting time like 'Thu Dec 09 06:50:13 PST 2021'; else null."""
     text = F.col(c)
 
     def part(i: int):
         return F.regexp_extract(text, _POSTED_PATTERN, i)
 
-    month = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.initcap(part(2)))
     weekday_ok = F.array_contains(F.array(*[F.lit(d) for d in _WEEKDAYS]), F.initcap(part(1)))
     stamp = F.try_to_timestamp(
-        F.concat_ws(" ", F.concat_ws("-", part(6), month.cast("string"), part(3)), part(4)),
-        F.lit("yyyy-M-d HH:mm:ss"),
+        F.concat_ws(" ", F.initcap(part(2)), part(3), part(4)), F.lit("MMM d HH:mm:ss zzz yyyy")
     )
-    return F.when(text.rlike(_POSTED_PATTERN) & weekday_ok & (month > 0), F.to_date(stamp))
+    day = F.to_date(F.to_utc_timestamp(stamp, F.current_timezone()))
+    return F.when(text.rlike(_POSTED_PATTERN) & weekday_ok, day)
 
 
 def daily_labels(df: DataFrame, time_col: str = "_c2", label_col: str = "_c0") -> DataFrame:

@@ -33,23 +33,11 @@ from sentiflow import settings as S
 from sentiflow.functions.arrays import explode_rows
 from sentiflow.functions.features import as_sparse, hash_tokens, non_null_tokens, sparse_parts
 
-# Largest number of distinct labels a model may have; keeps the broadcast
-# log-likelihood matrix bounded (K x F doubles).
-MAX_CLASSES = 16
-
 
 def label_list(df: DataFrame, label_col: str = "score") -> list[int]:
-    """Distinct non-null labels ascending; fails beyond ``MAX_CLASSES``."""
-    rows = (
-        df.select(F.col(label_col).alias("label"))
-        .where(F.col("label").isNotNull())
-        .distinct()
-        .limit(MAX_CLASSES + 1)
-        .collect()
-    )
-    labels = sorted(int(r.label) for r in rows)
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} distinct labels in {label_col}")
+    """Distinct non-null labels ascending."""
+    rows = df.select(F.col(label_col).alias("label")).where(F.col("label").isNotNull()).distinct()
+    labels = sorted(int(r.label) for r in rows.collect())
     if not labels:
         raise ValueError("no labelled training rows")
     return labels

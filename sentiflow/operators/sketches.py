@@ -1,129 +1,55 @@
-"""Bounded-memory estimates: distinct authors, heavy-hitter terms, quantiles.
+"""Bounded-memory estimates: distinct authors, frequent terms, quantiles.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-  whose sketches merge map-side. Groups whose estimate is small are recounted
-  exactly, so small groups are always exact.
-* Frequent terms use mergeable Misra-Gries summaries: every partition keeps at
-  most ``capacity`` counters, the summaries are summed per term across
-  partitions and trimmed once, giving underestimates within ``T/(capacity+1)``
-  of the truth for ``T`` tokens.
-* Quantiles use Spark's ``percentile_approx`` (Greenwald-Khanna summaries).
+All three use Spark's own mergeable summaries, so each task sends one summary
+per group: theta sketches for distinct counts, a frequent-items sketch for
+terms, and ``percentile_approx`` for quantiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.functions.arrays import explode_rows
 
-# Relative standard deviation asked of HyperLogLog++ (5% is five deviations).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 2000
+# A theta sketch of 2**14 entries is exact up to about that many distinct values.
+SKETCH_BITS = 14
 
 
-def approx_distinct_per_group(
-    df: DataFrame,
-    group_col: str,
-    value_col: str,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
+def approx_distinct_per_group(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
     """Per group: exact row count and estimated distinct non-null values."""
-    est = df.groupBy(F.col(group_col).alias("g")).agg(
+    sketch = F.expr(f"theta_sketch_estimate(theta_sketch_agg(`{value_col}`, {SKETCH_BITS}))")
+    return df.groupBy(F.col(group_col).alias("g")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(F.col(value_col), rsd).alias("n_est"),
-    )
-    # Groups with a small estimate; the semi join keeps only their rows before
-    # the exact recount. Referring to every column of ``est`` keeps both uses
-    # of it identical, so Spark computes the estimates once and reuses them.
-    small = est.where((F.col("n_est") < exact_below) & (F.col("n_rows") > 0)).select("g")
-    rows = df.select(F.col(group_col).alias("g"), F.col(value_col).alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    exact = (
-        rows.join(small, rows["g"].eqNullSafe(small["g"]), "left_semi")
-        .groupBy("g", "v").agg(F.lit(1).alias("one"))
-        .groupBy("g").agg(F.count(F.lit(1)).alias("n_exact"))
-    )
-    return (
-        est.join(exact, est["g"].eqNullSafe(exact["g"]), "left")
-        .select(
-            est["g"],
-            "n_rows",
-            F.when(F.col("n_est") < exact_below, F.coalesce(F.col("n_exact"), F.lit(0)))
-            .otherwise(F.col("n_est"))
-            .cast("long")
-            .alias("n_distinct"),
-        )
+        F.coalesce(sketch, F.lit(0)).cast("long").alias("n_distinct"),
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of a ``term`` column."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            for term, n in batch["term"].value_counts(dropna=True).items():
-                counters[term] = counters.get(term, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        yield pd.DataFrame(
-            {
-                "term": list(counters.keys()) + [None],
-                "count": list(counters.values()) + [0],
-                "seen": [0] * len(counters) + [seen],
-            }
-        )
-
-    return summarize
-
-
 def approx_top_terms(
     tokens: DataFrame,
     words_col: str = "words",
     k: int = 100,
-    capacity: int = 10_000,
-    min_share: float = 1 / 1000,
+    tracked: int = 16_384,
+    min_share: float = 1 / 500,
 ) -> DataFrame:
-    """Up to ``k`` frequent terms as (term, n_est) from bounded summaries.
+    """Up to ``k`` frequent terms as (term, n_est).
 
-    Estimates are at most ``T/(capacity+1)`` below the true counts. Only terms
-    whose estimate reaches ``min_share`` of all tokens are reported, so rare
-    terms never appear and every term above ``1/100`` of the tokens does.
+    The sketch tracks at most ``tracked`` terms; with no more distinct terms than
+    three quarters of that, counts are exact. Only terms whose estimate reaches
+    ``min_share`` of all tokens are reported, which leaves room for the sketch to
+    overestimate a rarer one.
     """
-    terms = explode_rows(tokens, F.col(words_col), "term")
-    summaries = terms.mapInPandas(
-        _misra_gries(capacity), "term string, count long, seen long"
+    terms = explode_rows(tokens, F.col(words_col), "term").where(F.col("term").isNotNull())
+    summary = terms.agg(
+        F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
     )
-    merged = summaries.groupBy("term").agg(
-        F.sum("count").alias("count"), F.sum("seen").alias("seen")
-    ).cache()
-    total = merged.agg(F.sum("seen")).first()[0] or 0
-    candidates = merged.where(F.col("term").isNotNull())
-    # Trim once after merging: subtract the (capacity+1)-th largest counter.
-    cut_row = (
-        candidates.orderBy(F.desc("count")).select("count").offset(capacity).limit(1).collect()
-    )
-    cut = int(cut_row[0][0]) if cut_row else 0
-    result = (
-        candidates.select("term", (F.col("count") - F.lit(cut)).alias("n_est"))
-        .where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(total * min_share)))
-        .orderBy(F.desc("n_est"), F.asc("term"))
-        .limit(k)
-    )
-    rows = result.collect()
-    merged.unpersist()
-    return tokens.sparkSession.createDataFrame(
-        [(r.term, int(r.n_est)) for r in rows], "term string, n_est long"
+    return (
+        summary.select("total", F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("term"), F.col("t.count").alias("n_est"), "total")
+        .where(F.col("n_est") >= F.col("total") * min_share)
+        .select("term", "n_est")
     )
 
 

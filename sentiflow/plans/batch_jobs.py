@@ -32,11 +32,16 @@ WHERE regexp_full_match(folder, 'out-[0-9]+') AND line IS NOT NULL
 def compact_batches(
     spark: SparkSession, tables_dir: str,
     lo: int = RUN_FIRST_MS, hi: int = RUN_LAST_MS, step: int = RUN_STEP_MS,
+    target: str | None = None,
 ) -> DataFrame:
     """Merge the scored lines of the run's batches into one ordered text output
-    (overwritten on rerun) and return the merged rows."""
+    and return the merged rows. ``target`` is the text folder, replaced on a
+    rerun; by default each run has its own."""
+    run = session.new_run_folder(spark, "compacted")
     merged = B.compact_batches(batch_files(spark, tables_dir), lo, hi, step)
-    write_text_lines(merged, session.new_run_folder(spark, "compacted"), "line")
+    merged.write.parquet(f"{run}/rows")
+    merged = spark.read.schema(merged.schema).parquet(f"{run}/rows")
+    write_text_lines(merged.orderBy("batch_ms", "file_name", "line_no"), target or f"{run}/text", "line")
     return merged
 
 

@@ -35,10 +35,13 @@ SELECT post_id, doc_id, original, result, scored_at, n_copies FROM (
 """
 
 
-def upsert_result_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_result_documents(
+    spark: SparkSession, tables_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the stored documents into a keyed table and return the current
-    document per post with the number of stored copies."""
-    target = session.new_run_folder(spark, "documents")
+    document per post with the number of stored copies. ``target`` names a table
+    that earlier merges made; by default a new one is started."""
+    target = target or session.new_run_folder(spark, "documents")
     store.merge_documents(spark, target, result_docs(spark, tables_dir))
     return store.current_view(spark, target)
 

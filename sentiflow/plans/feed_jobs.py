@@ -77,12 +77,18 @@ def cap_accepted(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFra
     return OF.first_n(OF.filter_accepted(posts).select("line_id", "post_id", "text"), n)
 
 
-def relay_feed(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
+def relay_feed(
+    spark: SparkSession, tables_dir: str, cap: int = 1000, target: str | None = None
+) -> DataFrame:
     """The relay's data work: accepted posts in arrival order, capped, framed
-    for the stream receiver and written as text, one line per post."""
+    for the stream receiver and written as text, one line per post. ``target``
+    is the text folder, replaced on a rerun; by default each run has its own."""
     accepted = SF.accepted_posts(feed_lines(spark, tables_dir))
+    run = session.new_run_folder(spark, "relay_frames")
     framed = OF.relay_frames(accepted, cap)
-    write_text_lines(framed, session.new_run_folder(spark, "relay_frames"), "value")
+    framed.write.parquet(f"{run}/frames")
+    framed = spark.read.schema(framed.schema).parquet(f"{run}/frames")
+    write_text_lines(framed.orderBy("line_id"), target or f"{run}/text", "value")
     return framed
 
 
@@ -91,7 +97,7 @@ PREVIEW_SQL = "SELECT line_id, received_at, line FROM feed_lines ORDER BY line_i
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` raw feed lines by line_id."""
-    return OF.first_n(feed_lines(spark, tables_dir), n)
+    return OF.first_n(read_table(spark, tables_dir, "feed_lines"), n)
 
 
 def search_topic(spark: SparkSession, tables_dir: str, topic: str = "iphone", n: int = 30) -> DataFrame:

@@ -74,14 +74,18 @@ def merge_documents(spark: SparkSession, target: str, docs: DataFrame) -> int:
 
     Each version holds every distinct document (by ``doc_id``) seen so far,
     written as a new ``version=<n>`` folder so readers of the previous version
-    are never disturbed. Re-merging documents already present changes nothing.
+    are never disturbed. Re-merging documents already present changes nothing;
+    one that comes again with a later ``scored_at`` replaces the earlier one.
     """
     versions = _versions(spark, target)
     incoming = docs.select(*[F.col(f.name).cast(f.dataType) for f in RESULT_DOC.fields])
     if versions:
         previous = spark.read.parquet(f"{target}/version={versions[-1]}/docs")
         incoming = previous.unionByName(incoming)
-    merged = incoming.dropDuplicates(["doc_id"])
+    # Of a document written again, the latest version stays.
+    whole = F.struct(*[f.name for f in RESULT_DOC.fields])
+    latest = F.coalesce(F.max_by(whole, "scored_at"), F.first(whole))
+    merged = incoming.groupBy("doc_id").agg(latest.alias("latest")).select("latest.*")
     new_version = (versions[-1] + 1) if versions else 0
     folder = f"{target}/version={new_version}"
     merged.write.mode("errorifexists").parquet(f"{folder}/docs")

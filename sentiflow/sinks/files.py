@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentiflow.schemas import RAW_CORPUS
-
 
 def write_csv(
     df: DataFrame, path: str, overwrite: bool = False, single_file: bool = False
@@ -26,6 +24,7 @@ def write_csv(
         out.write.mode("overwrite" if overwrite else "errorifexists")
         .option("header", "false")
         .option("escape", '"')
+        .option("lineSep", "\n")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -45,6 +44,7 @@ def write_prepared(
             as_text.write.mode(mode)
             .option("header", "true")
             .option("escape", '"')
+            .option("lineSep", "\n")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(csv_path)
@@ -61,6 +61,7 @@ def read_prepared_copy(spark, csv_path: str, columns: list[str]) -> DataFrame:
         .option("header", "true")
         .option("escape", '"')
         .option("nullValue", "\u0000")
+        .option("lineSep", "\n")
         .option("multiLine", "true")
         .csv(csv_path)
     )
@@ -82,9 +83,4 @@ def write_batch_text(batch: DataFrame, root: str, batch_id: int, column: str = "
 
 def read_batch_text(spark, root: str) -> DataFrame:
     """All lines written by :func:`write_batch_text`, with their ``batch_id``."""
-    return spark.read.text(root).select(F.col("batch_id").cast("long"), "value")
-
-
-def raw_corpus_equal_schema(df: DataFrame) -> DataFrame:
-    """Cast a frame to the raw corpus schema (for read-back comparisons)."""
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in RAW_CORPUS.fields])
+    return spark.read.text(root, lineSep="\n").select(F.col("batch_id").cast("long"), "value")

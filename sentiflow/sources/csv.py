@@ -3,7 +3,8 @@
 The raw corpus is headerless with six fields; the prepared corpus has a header,
 an unnamed index column, a label and a printed token list. Schemas are always
 declared, so no inference pass reads the data twice. A doubled quote inside a
-quoted field is one quote (``escape='"'``). Quoted fields may hold line breaks,
+quoted field is one quote (``escape='"'``). Only a newline ends a line, so
+carriage returns in text stay as they are. Quoted fields may hold line breaks,
 which needs multi-line parsing; that reads each file as one unit, so large
 corpora should be stored as many files.
 """
@@ -28,6 +29,7 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
         .option("header", "false")
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
+        .option("lineSep", "\n")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -41,6 +43,7 @@ def read_prepared_csv(spark: SparkSession, path: str, multi_line: bool = True) -
         .option("header", "true")
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
+        .option("lineSep", "\n")
         .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
@@ -58,6 +61,7 @@ def stream_prepared_csv(
         .option("header", "true")
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
+        .option("lineSep", "\n")
         .option("multiLine", "true")
     )
     if max_files_per_trigger:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentiflow import settings as S
 from sentiflow.functions.text import extract_client
@@ -50,22 +51,17 @@ def _is_blank(line: Column) -> Column:
 def parse_feed_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``post`` (the parsed object, null unless the line is a JSON object)
     and the flattened post fields plus ``client``."""
-    parsed = F.from_json(
-        F.col(line_col),
-        FEED_POST,
-        {
-            "mode": "PERMISSIVE",
-            "columnNameOfCorruptRecord": "_corrupt",
-            "allowSingleQuotes": "false",
-        },
+    # The parser ignores what follows the first value, so a line is read as the
+    # first element of an array that ends with a known object. A line that holds
+    # more or less than one object gives another array, or none.
+    values = F.from_json(
+        F.concat(F.lit("["), F.col(line_col), F.lit(',{"_end":"1"}]')),
+        T.ArrayType(T.StructType([*FEED_POST.fields, T.StructField("_end", T.StringType())])),
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
     )
     blank = _is_blank(F.col(line_col))
-    # A JSON object text ends with its closing brace; anything after it
-    # (which the parser would ignore) makes the line malformed.
-    closed = F.col(line_col).rlike(r"(?U)\}\s*\z")
-    obj = F.when(
-        ~blank & closed & parsed.isNotNull() & parsed["_corrupt"].isNull(), parsed
-    )
+    one = (F.size(values) == 2) & F.get(values, F.lit(0)).isNotNull() & (F.get(values, F.lit(1))["_end"] == "1")
+    obj = F.when(~blank & one, F.get(values, F.lit(0)))
     # The parsed object comes out of a one-row generator, so filters on its
     # fields stay above it: each line is parsed once, after any repartition.
     with_post = df.select(

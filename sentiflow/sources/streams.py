@@ -42,7 +42,7 @@ def text_folder_stream(
     Returns ``folder`` (the sub-folder name), ``file_name`` and ``line``. Hidden
     and marker files (names starting with '_' or '.') are never read.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(f"{root.rstrip('/')}/*/*")

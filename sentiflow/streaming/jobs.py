@@ -126,14 +126,26 @@ def _has_batches(spark: SparkSession, root: str) -> bool:
 
 
 def cap_stream(
-    spark: SparkSession, stream: DataFrame, n: int, out: str, checkpoint: str
+    spark: SparkSession, stream: DataFrame, n: int, out: str, checkpoint: str, order_col: str = "line_id"
 ) -> DataFrame:
     """Keep the first ``n`` rows of a stream in arrival order.
 
-    The limit is global across micro-batches (its count lives in checkpointed
-    state), so a stream cut into batches keeps the same rows as one batch.
+    Each batch keeps its rows with the smallest ``order_col``, as many as the
+    batches before it left to take. A replayed batch counts only those too, so
+    it keeps the same rows again.
     """
-    return stream_to_table(spark, stream.limit(n), out, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = 0
+        if _has_batches(spark, out):
+            kept = read_batches(spark, out).where(F.col("batch_id") < batch_id).count()
+        rows = batch.orderBy(order_col).limit(max(n - kept, 0))
+        rows.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    runner.run(stream.writeStream.foreachBatch(write), checkpoint)
+    if not _has_batches(spark, out):
+        return spark.createDataFrame([], stream.schema)
+    return read_batches(spark, out).drop("batch_id")
 
 
 def console_preview(stream: DataFrame, n: int = 5, checkpoint: str | None = None):
@@ -227,32 +239,29 @@ def post_windows(
     out_root: str,
     checkpoint: str,
     window: str = "5 minutes",
-    watermark: str = "45 minutes",
 ) -> DataFrame:
     """Posts per client in event-time windows of ``created_at``.
 
-    A watermark bounds the state: a window is kept until the latest creation
-    time seen passes its end by ``watermark``, and posts arriving later than
-    that are dropped by design. Each batch writes the windows it updated; the
-    final count per window is the latest written.
+    Each batch writes the counts of its own posts, and the batches are summed on
+    reading. So nothing is kept in state, and a post counts however late it is.
     """
     posts = SF.ingest_json_posts(feed, keep_client=True).where(F.col("created_at").isNotNull())
-    counts = (
-        posts.withWatermark("created_at", watermark)
-        .groupBy(F.window("created_at", window).alias("w"), "client")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "client", "n"
+    keys = ["window_start", "window_end", "client"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            batch.groupBy(F.window("created_at", window).alias("w"), "client")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "client", "n")
         )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_overwrite_parquet(out_root))
-    runner.run(writer, checkpoint)
+        counts.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+
+    runner.run(posts.select("created_at", "client").writeStream.foreachBatch(write), checkpoint)
     if not _has_batches(spark, out_root):
         return spark.createDataFrame(
             [], "window_start timestamp, window_end timestamp, client string, n long"
         )
-    updates = read_batches(spark, out_root)
-    return latest_per_key(updates, ["window_start", "window_end", "client"])
+    return read_batches(spark, out_root).groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 
 # -- de-duplication -----------------------------------------------------------------

@@ -74,7 +74,7 @@ def test_naive_bayes_matches_formulas(spark, train, score):
 
 @FAST
 @given(st.lists(st.integers(min_value=0, max_value=60), min_size=50, max_size=400))
-def test_heavy_hitters_within_bounds(spark, picks):
+def test_frequent_terms_are_exact_below_the_tracked_number(spark, picks):
     from collections import Counter
 
     from sentiflow.operators.sketches import approx_top_terms
@@ -83,14 +83,8 @@ def test_heavy_hitters_within_bounds(spark, picks):
     terms = [f"t{p % 7 if p < 40 else p}" for p in picks]
     rows = [(terms[i: i + 5],) for i in range(0, len(terms), 5)]
     df = spark.createDataFrame(rows, "words array<string>").repartition(3)
-    got = {r.term: r.n_est for r in approx_top_terms(df, capacity=20).collect()}
-    counts = Counter(terms)
-    total = len(terms)
-    for term, c in counts.items():
-        if c > total / 100 and c > total / 21 + total / 1000:
-            assert term in got
-    for term, est in got.items():
-        assert est <= counts[term] and counts[term] - est <= total / 21
+    got = {r.term: r.n_est for r in approx_top_terms(df).collect()}
+    assert got == {t: n for t, n in Counter(terms).items() if n >= len(terms) / 500}
 
 
 @FAST

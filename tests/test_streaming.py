@@ -8,6 +8,8 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
+
 from sentiflow.operators.naive_bayes import train_naive_bayes
 from sentiflow.schemas import FEED_LINES, RELAY_LINES
 from sentiflow.sources.streams import table_file_stream, text_folder_stream
@@ -214,6 +216,17 @@ def test_cap_stream_counts_across_batches(spark, tmp_path, relay_dir):
     assert sorted(r.line_id for r in got.collect()) == [0, 1, 2]
 
 
+def test_cap_stream_keeps_the_smallest_ids_of_a_batch(spark, tmp_path):
+    low = spark.range(0, 10).select(F.col("id").alias("line_id"))
+    low.coalesce(1).write.parquet(str(tmp_path / "in"))
+    spark.range(10, 50_000).select(F.col("id").alias("line_id")).coalesce(1).write.mode("append").parquet(
+        str(tmp_path / "in")
+    )
+    stream = table_file_stream(spark, str(tmp_path / "in"), low.schema)
+    got = jobs.cap_stream(spark, stream, 5, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert sorted(r.line_id for r in got.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_read_batch_folders(spark, tmp_path):
     from sentiflow.operators.batches import batch_gap_report, compact_batches
     from sentiflow.sources.streams import read_batch_folders
@@ -244,8 +257,8 @@ def test_read_batch_folders(spark, tmp_path):
     assert gaps == {1000: "data", 3000: "missing", 5000: "data", 7000: "missing"}
 
 
-def test_event_time_windows_with_watermark(spark, tmp_path):
-    # made-up feed lines: two clients, one post arriving out of order
+def test_event_time_windows_count_late_posts(spark, tmp_path):
+    # made-up feed lines: two clients, one post arriving hours late
     def line(post_id, minute, client):
         return ('{"post_id": %d, "created_at": "2021-12-20T20:%02d:30.000Z", "text": "hi", '
                 '"source": "<a>%s</a>", "place": {"country_code": "US"}}' % (post_id, minute, client))
@@ -255,12 +268,16 @@ def test_event_time_windows_with_watermark(spark, tmp_path):
         (2, dt.datetime(2021, 12, 20, 20, 7), line(2, 7, "Chatter")),
         (3, dt.datetime(2021, 12, 20, 20, 8), line(3, 2, "Natter")),
         (4, dt.datetime(2021, 12, 20, 20, 9), line(4, 3, "Chatter")),
+        (5, dt.datetime(2021, 12, 20, 23, 1), line(5, 1, "Chatter").replace("T20:", "T23:")),
+        (6, dt.datetime(2021, 12, 20, 23, 9), line(6, 4, "Natter")),
     ]
     feed_dir = _write_chunks(spark, rows, FEED_LINES, str(tmp_path / "feed"), per_file=1)
     feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=1)
     got = jobs.post_windows(spark, feed, str(tmp_path / "w"), str(tmp_path / "ck"))
-    counts = {(r.window_start.minute, r.client): r.n for r in got.collect()}
-    assert counts == {(0, "Chatter"): 2, (5, "Chatter"): 1, (0, "Natter"): 1}
+    counts = {(r.window_start.hour, r.window_start.minute, r.client): r.n for r in got.collect()}
+    assert counts == {
+        (20, 0, "Chatter"): 2, (20, 5, "Chatter"): 1, (20, 0, "Natter"): 2, (23, 0, "Chatter"): 1
+    }
 
 
 def test_one_micro_batch_yields_both_labels(spark, tmp_path, model_path):
