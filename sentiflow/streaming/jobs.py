@@ -90,11 +90,18 @@ def write_text_batches(
 
 
 def stream_to_table(
-    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, processing_seconds: float | None = None
+    spark: SparkSession,
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    processing_seconds: float | None = None,
+    run_seconds: float | None = None,
 ) -> DataFrame:
     """Append a stream to a Parquet table through the exactly-once file sink."""
     writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
-    runner.run(writer, checkpoint, processing_seconds=processing_seconds)
+    runner.run(writer, checkpoint, processing_seconds=processing_seconds, run_seconds=run_seconds)
+    if run_seconds and not list_children(spark, out):
+        return spark.createDataFrame([], stream.schema)
     return spark.read.parquet(out)
 
 
@@ -165,14 +172,20 @@ def score_relay_stream(
     model_path: str,
     out: str,
     checkpoint: str,
+    batch_seconds: float = S.BATCH_INTERVAL_SECONDS,
+    run_seconds: float | None = None,
 ) -> DataFrame:
     """Score every relay line with the saved model; append-only with a checkpoint.
 
-    Returns line_id, text, n_tokens and prediction; null text scores as [].
+    Returns line_id (if the lines have one; socket and text lines do not), text,
+    n_tokens and prediction; null text scores as []. Runs until the input is
+    drained, or for ``run_seconds`` in batches of ``batch_seconds``.
     """
     model = NaiveBayesModel.load(spark, model_path)
-    scored = score_text(decode_relay(lines), model).select("line_id", "text", "n_tokens", "prediction")
-    return stream_to_table(spark, scored, out, checkpoint)
+    ids = [c for c in lines.columns if c == "line_id"]
+    scored = score_text(decode_relay(lines), model).select(*ids, "text", "n_tokens", "prediction")
+    interval = batch_seconds if run_seconds else None
+    return stream_to_table(spark, scored, out, checkpoint, interval, run_seconds)
 
 
 def score_relay_idempotent(

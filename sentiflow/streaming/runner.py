@@ -38,9 +38,13 @@ def run(
     processing_seconds: float | None = None,
     max_seconds: float | None = None,
     name: str | None = None,
+    run_seconds: float | None = None,
 ) -> StreamingQuery:
     """Run until all available input is processed, or ``max_seconds`` pass.
 
+    With ``processing_seconds`` and ``run_seconds`` the query runs for that long
+    instead, also while a live input is quiet.
+
     A query stopped by the time bound keeps its checkpoint; running it again
     with the same checkpoint continues with the remaining input.
     """
@@ -51,7 +55,10 @@ def run(
         timer.daemon = True
         timer.start()
     try:
-        if processing_seconds:
+        if processing_seconds and run_seconds:
+            query.awaitTermination(run_seconds)
+            query.stop()
+        elif processing_seconds:
             query.processAllAvailable()
             query.stop()
         else:

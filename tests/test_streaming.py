@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import time
 
 import pytest
@@ -70,6 +71,27 @@ def test_stream_score_equals_batch(spark, tmp_path, relay_dir, model_path):
     assert len(set(preds.values())) == 2
 
 
+def test_live_text_is_scored_after_a_quiet_spell(spark, tmp_path, model_path):
+    folder = tmp_path / "live"
+    folder.mkdir()
+
+    def arrive(name, text):
+        (tmp_path / name).write_text(text + "\n")
+        os.rename(tmp_path / name, folder / name)
+
+    arrive("first.txt", TEXTS[0])
+    later = threading.Timer(8, arrive, ("second.txt", TEXTS[1]))
+    later.start()
+    got = jobs.score_relay_stream(
+        spark, spark.readStream.text(str(folder)), model_path, str(tmp_path / "out"),
+        str(tmp_path / "ck"), batch_seconds=1, run_seconds=20,
+    )
+    later.join()
+    assert {(r.text, r.prediction) for r in got.collect()} == {
+        ("love this great phone", 4), ("hate this awful bus", 0)
+    }
+
+
 def test_restart_delivers_each_line_once(spark, tmp_path, relay_dir, model_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     first = table_file_stream(spark, relay_dir, RELAY_LINES, max_files_per_trigger=1)
