@@ -13,13 +13,26 @@ import argparse
 import inspect
 import sys
 
-from sentiflow.plans import batch_jobs, corpus_jobs, document_jobs, feed_jobs, model_jobs
+from sentiflow.plans import (
+    batch_jobs,
+    corpus_jobs,
+    document_jobs,
+    feed_jobs,
+    model_jobs,
+    recovery_jobs,
+    trend_jobs,
+    tuning_jobs,
+)
+
+MODULES = (
+    corpus_jobs, model_jobs, feed_jobs, document_jobs, batch_jobs, trend_jobs, tuning_jobs, recovery_jobs
+)
 
 
 # Functions of the plans that only read or prepare an input table.
 INPUT_READERS = {
     "raw_corpus", "corpus_for_text_work", "prepared_table", "training_rows",
-    "heldout_rows", "feed_lines", "result_docs", "batch_files",
+    "heldout_rows", "feed_lines", "feed_history", "result_docs", "batch_files",
 }
 
 
@@ -27,7 +40,7 @@ def available_jobs() -> dict:
     """Batch jobs of ``sentiflow.plans``: functions of ``(spark, tables_dir)``
     that return a DataFrame."""
     jobs = {}
-    for module in (corpus_jobs, model_jobs, feed_jobs, document_jobs, batch_jobs):
+    for module in MODULES:
         for name, fn in vars(module).items():
             if name.startswith("_") or name in INPUT_READERS or not inspect.isfunction(fn):
                 continue

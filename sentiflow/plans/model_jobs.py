@@ -250,6 +250,10 @@ def term_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count_if(F.col("score") == 0).cast("long").alias("n_neg"),
         )
     )
+    # Stored, so that the terms are counted once for the totals and the result.
+    run = session.new_run_folder(spark, "term_counts")
+    per.write.parquet(run)
+    per = spark.read.parquet(run)
     totals = per.agg(
         F.sum("n_pos").alias("tp"), F.sum("n_neg").alias("tn"), F.count(F.lit(1)).alias("v")
     ).first()

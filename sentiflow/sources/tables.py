@@ -11,9 +11,11 @@ from sentiflow import schemas
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "corpus_raw": schemas.RAW_CORPUS,
     "prepared_rows": schemas.PREPARED_ROWS,
+    "feed_archive": schemas.FEED_LINES,
     "feed_lines": schemas.FEED_LINES,
     "relay_lines": schemas.RELAY_LINES,
     "batch_files": schemas.BATCH_FILES,
+    "fallback_files": schemas.BATCH_FILES,
     "result_docs": schemas.RESULT_DOC,
     "token_lists": schemas.TOKEN_LISTS,
 }

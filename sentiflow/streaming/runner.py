@@ -39,11 +39,14 @@ def run(
     max_seconds: float | None = None,
     name: str | None = None,
     run_seconds: float | None = None,
+    stopping: threading.Event | None = None,
 ) -> StreamingQuery:
     """Run until all available input is processed, or ``max_seconds`` pass.
 
     With ``processing_seconds`` and ``run_seconds`` the query runs for that long
-    instead, also while a live input is quiet.
+    instead, also while a live input is quiet. ``stopping`` is set right before
+    that stop, which breaks off a batch under way: the batch is not committed, so
+    the next run delivers it, and its errors are not the query's.
 
     A query stopped by the time bound keeps its checkpoint; running it again
     with the same checkpoint continues with the remaining input.
@@ -57,6 +60,8 @@ def run(
     try:
         if processing_seconds and run_seconds:
             query.awaitTermination(run_seconds)
+            if stopping is not None and query.isActive:
+                stopping.set()
             query.stop()
         elif processing_seconds:
             query.processAllAvailable()
@@ -70,6 +75,8 @@ def run(
     finally:
         if timer is not None:
             timer.cancel()
+    if stopping is not None and stopping.is_set():
+        return query
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
