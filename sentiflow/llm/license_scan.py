@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -97,8 +98,10 @@ def find_notice(text: list, notice: list, min_coverage: float) -> list[tuple[int
     Places do not overlap."""
     count = Counter(text)
     found: list[tuple[int, int, float]] = []
+    # The tolerance keeps 0.8 * 5 from rounding up to 5 words.
+    enough = ceil(min_coverage * len(notice) - 1e-9)
     # Of so many words, one at least is matched wherever the coverage suffices.
-    needed = int((1 - min_coverage) * len(notice)) + 1
+    needed = len(notice) - enough + 1
     seeds = set(sorted(set(notice), key=lambda w: (notice.count(w) > 1, count[w], w))[:needed])
     offsets = {w: notice.index(w) for w in seeds}
     slack = len(notice) // 4 + 1
@@ -109,10 +112,9 @@ def find_notice(text: list, notice: list, min_coverage: float) -> list[tuple[int
         start = max(end, i - offsets[word] - slack)
         stop = min(len(text), i - offsets[word] + len(notice) + slack)
         matched = align(text[start:stop], notice)
-        coverage = len(matched) / len(notice)
-        if coverage >= min_coverage:
+        if len(matched) >= max(enough, 1):
             end = start + matched[-1][0] + 1
-            found.append((start + matched[0][0], end, coverage))
+            found.append((start + matched[0][0], end, len(matched) / len(notice)))
     return found
 
 

@@ -92,6 +92,16 @@ def test_license_notices_are_found_anywhere(spark, name):
     assert all(r.end_word - r.start_word == n and r.coverage == 1 for r in found)
 
 
+@pytest.mark.parametrize("n", [5, 10, 15, 20, 35])
+def test_notices_with_just_enough_words_are_found(n):
+    notice = list(range(n))
+    for first in range(n // 5 + 1):
+        text = [-1] * 50 + [-1 if first <= w < first + n // 5 else w for w in notice] + [-1] * 50
+        assert [c for *_, c in license_scan.find_notice(text, notice, 0.8)] == [0.8]
+        text[text.index(n - 1)] = -1
+        assert license_scan.find_notice(text, notice, 0.8) == []
+
+
 @given(st.lists(st.integers(0, 12), max_size=30), st.lists(st.integers(0, 12), max_size=12))
 def test_alignment_is_in_order_and_never_beats_the_best(text, notice):
     found = license_scan.align(text, notice)
