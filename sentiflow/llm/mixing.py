@@ -4,9 +4,11 @@ Every source gets a target number of words. A target of 2.4 times the source's
 size takes each document twice for certain, and a sample of them a third time.
 The sample is drawn by Pareto order sampling: documents are ranked by their
 random odds divided by their inclusion odds, and the first ones are taken until
-the target is reached. The size of the sample is thus fixed in words.
+the target is reached, past those that are too long for what is missing. The size
+of the sample is thus fixed in words.
 
-The choice comes down to one threshold per source, which a small table holds.
+The choice comes down to one threshold per source and the few long documents
+passed over before it, which a small table holds.
 Documents are matched with that table and never shuffled themselves.
 """
 
@@ -22,6 +24,9 @@ MAX_REPEATS = 3
 # Ranks are added up in this many steps per source, then one by one within the
 # step that holds the threshold.
 STEPS = 10_000
+# Documents are passed over while more than this share of the target is missing.
+# They are longer than that, so a source has only so many of them.
+NEAR = 0.01
 
 
 def count_words(text: Column) -> Column:
@@ -79,33 +84,9 @@ def _rank(seed: int, share: Column, preference: Column) -> Column:
     return ratio / (1 + ratio)
 
 
-def mixing_plan(
-    sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7
-) -> DataFrame:
-    """How to take each source: ``source``, ``source_size``, ``target``, ``copies``
-    (of each document, for certain), ``share`` (of the documents taken once
-    more), ``last_rank`` (up to which they are) and ``closing_id``.
-
-    The document ``closing_id``, beyond the threshold, is taken too: it is the
-    one whose size best fills what is still missing to the target.
-    """
-    targets = stored(source_targets(sized, weights), "source-targets")
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    # A target of exactly three copies needs no sample.
-    copies = F.least(F.floor(ratio + 1e-12), F.lit(MAX_REPEATS))
-    goals = targets.select(
-        "source",
-        "source_size",
-        "target",
-        copies.alias("copies"),
-        F.greatest(ratio - copies, F.lit(0.0)).alias("share"),
-        F.greatest(F.col("target") - copies * F.col("source_size"), F.lit(0.0)).alias("missing"),
-    )
-    ranked = (
-        _with_source(sized, goals.filter("share > 0").select("source", "share", "missing"), "inner")
-        .withColumn("rank", _rank(seed, F.col("share"), F.col("preference")))
-        .withColumn("step", F.floor(F.col("rank") * STEPS))
-    )
+def _thresholds(ranked: DataFrame) -> DataFrame:
+    """``last_rank`` up to which documents fit into the ``missing`` words of their
+    ``source``, and the ``total`` of their words."""
     running = Window.partitionBy("source").orderBy("step")
     steps = (
         ranked.groupBy("source", "step")
@@ -121,7 +102,6 @@ def mixing_plan(
         ),
         "rank-steps",
     )
-    # Rows of one id share a rank, so a range frame takes them together.
     one_by_one = (
         Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0)
     )
@@ -132,24 +112,73 @@ def mixing_plan(
         .groupBy("source")
         .agg(F.max("rank").alias("cut_rank"), F.max("total").alias("total"))
     )
-    reached = stored(
-        _with_source(whole, within, "left").select(
-            "source",
-            F.coalesce("cut_rank", "top", F.lit(-1.0)).alias("last_rank"),
-            F.coalesce("total", "reached", F.lit(0)).alias("total"),
-        ),
-        "rank-thresholds",
+    return _with_source(whole, within, "left").select(
+        "source",
+        F.coalesce("cut_rank", "top", F.lit(-1.0)).alias("last_rank"),
+        F.coalesce("total", "reached", F.lit(0)).alias("total"),
     )
-    gap = F.col("missing") - F.col("total")
-    off = F.abs(F.col("size") - gap)
-    closing = (
-        _with_source(ranked, reached, "inner")
-        .filter((F.col("rank") > F.col("last_rank")) & (off < gap))
-        .groupBy("source")
-        .agg(F.min_by("doc_id", F.struct(off, "rank")).alias("closing_id"))
+
+
+def mixing_plan(
+    sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 7
+) -> DataFrame:
+    """How to take each source: ``source``, ``source_size``, ``target``, ``copies``
+    (of each document, for certain), ``share`` (of the documents taken once
+    more), ``last_rank`` (up to which they are), ``passed`` (ranks before it
+    whose documents were too long) and ``closing_id``.
+
+    The document ``closing_id``, not taken so far, is taken too: it is the one
+    whose size best fills what is still missing to the target.
+    """
+    targets = stored(source_targets(sized, weights), "source-targets")
+    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    # A target of exactly three copies needs no sample.
+    copies = F.least(F.floor(ratio + 1e-12), F.lit(MAX_REPEATS))
+    goals = targets.select(
+        "source",
+        "source_size",
+        "target",
+        copies.alias("copies"),
+        F.greatest(ratio - copies, F.lit(0.0)).alias("share"),
+        F.greatest(F.col("target") - copies * F.col("source_size"), F.lit(0.0)).alias("missing"),
+    )
+    far = F.col("gap") > NEAR * F.col("target")
+    # Rows of one id share a rank and are taken together.
+    ranked = stored(
+        _with_source(sized, goals.filter("share > 0").select("source", "share", "missing", "target"), "inner")
+        .withColumn("rank", _rank(seed, F.col("share"), F.col("preference")))
+        .groupBy("source", "rank", "missing", "target")
+        .agg(F.sum("size").alias("size"), F.min("doc_id").alias("doc_id"))
+        .withColumn("step", F.floor(F.col("rank") * STEPS))
+        .withColumn("gap", F.col("missing"))
+        .withColumn("fits", ~(far & (F.col("size") > F.col("gap"))))
+        .drop("gap"),
+        "ranked-sizes",
+    )
+    while True:
+        reached = stored(_thresholds(ranked.filter("fits")), "rank-thresholds")
+        placed = (
+            _with_source(ranked, reached, "left")
+            .withColumn("last_rank", F.coalesce("last_rank", F.lit(-1.0)))
+            .withColumn("gap", F.col("missing") - F.coalesce("total", F.lit(0)))
+        )
+        beyond = F.col("fits") & (F.col("rank") > F.col("last_rank"))
+        if not placed.filter(beyond & far & F.col("size").between(1, F.col("gap"))).take(1):
+            break
+        # Each time, the document that ended the last sum is passed over at least.
+        fits = F.col("fits") & ~(beyond & far & (F.col("size") > F.col("gap")))
+        ranked = stored(placed.withColumn("fits", fits).select(ranked.columns), "ranked-sizes")
+    off = F.abs(F.col("size") - F.col("gap"))
+    left = ~F.col("fits") | beyond
+    rest = placed.groupBy("source").agg(
+        F.collect_list(F.when(~F.col("fits") & (F.col("rank") <= F.col("last_rank")), F.col("rank"))).alias("passed"),
+        F.min_by(
+            F.when(left & (off < F.col("gap")), F.col("doc_id")),
+            F.when(left & (off < F.col("gap")), F.struct(off, "rank")),
+        ).alias("closing_id"),
     )
     plan = _with_source(goals, reached.drop("total"), "left")
-    return stored(_with_source(plan, closing, "left").drop("missing"), "mixing-plan")
+    return stored(_with_source(plan, rest, "left").drop("missing"), "mixing-plan")
 
 
 def _with_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -161,7 +190,8 @@ def _with_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
 
 def times_taken(seed: int = 7) -> Column:
     """How often a document is taken, on rows matched with :func:`mixing_plan`."""
-    again = (_rank(seed, F.col("share"), F.col("preference")) <= F.col("last_rank")) | same(
+    rank = _rank(seed, F.col("share"), F.col("preference"))
+    again = ((rank <= F.col("last_rank")) & ~F.array_contains("passed", rank)) | same(
         F.col("doc_id"), F.col("closing_id")
     )
     extra = F.when((F.col("share") > 0) & F.coalesce(again, F.lit(False)), 1).otherwise(0)

@@ -150,6 +150,19 @@ def test_mix_documents(docs, rows):
     assert Counter(map(tuple, again)) == Counter(map(tuple, found))
 
 
+def test_long_documents_do_not_keep_a_source_from_its_target(spark):
+    sizes = [10] * 160 + [400, 1200]
+    rows = [(f"a{s:02}", n) for s in range(20) for n in sizes] + [("b", 10)] * 2610
+    rows = [(i, "word " * n, source) for i, (source, n) in enumerate(rows)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mixing.mix_documents(made, weights=(1.0,) * 20 + (1000.0,)).collect():
+        assert r.source == "b" or math.isclose(r.target, 590)
+        taken[r.source] += r.times * r.size
+    assert taken.pop("b") == 3 * 26_100
+    assert len(taken) == 20 and all(abs(n - 590) <= 10 for n in taken.values())
+
+
 def test_mix_prefers_documents_by_odds(spark):
     rows = [(i, "one two three", "a" if i < 2000 else "b", 9.0 if i % 2 else None) for i in range(4000)]
     made = spark.createDataFrame(rows, "doc_id long, text string, source string, odds double")
