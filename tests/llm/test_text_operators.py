@@ -92,6 +92,32 @@ def test_license_notices_are_found_anywhere(spark, name):
     assert all(r.end_word - r.start_word == n and r.coverage == 1 for r in found)
 
 
+def test_licenses_are_told_apart(spark):
+    gnu = (
+        "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your "
+        "option) any later version."
+    )
+    expected = {
+        "Distributed under the MIT License.": ["MIT"],
+        "Released under the Foo License.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, v3.0.": ["LGPL-3.0"],
+        gnu.format("program", "General", "2"): ["GPL-2.0 header"],
+        gnu.format("library", "Lesser General", "2.1"): ["LGPL-2.1 header"],
+        gnu.format("library", "Library General", "2"): ["LGPL-2.0 header"],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 3.0.": ["CC-BY-NC-3.0"],
+        "Licensed under the Apache License, Version 2.0. Released under the MIT License.": ["Apache-2.0", "MIT"],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT) */ int": ["GPL-2.0-only", "MIT"],
+        "SPDX-License-Identifier:": [],
+    }
+    made = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = license_scan.scan_licenses(made).collect()
+    for i, (text, names) in enumerate(expected.items()):
+        assert sorted(r.license for r in found if r.doc_id == i) == names, text
+
+
 @pytest.mark.parametrize("n", [5, 10, 15, 20, 35])
 def test_notices_with_just_enough_words_are_found(n):
     notice = list(range(n))
