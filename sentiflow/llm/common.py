@@ -51,3 +51,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def same(left: Column, right: Column) -> Column:
     """Equality that also holds between two nulls."""
     return left.eqNullSafe(right)
+
+
+def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are ``kept`` by their ``doc_id`` and hashed text
+    (``text_key``) in ``judged``, all columns as they were; of rows that repeat
+    both, one. ``judged`` has a row for each of ``docs``."""
+    kept = judged.filter("kept").select(F.struct("doc_id", "text_key").alias("kept"))
+    rows = docs.select(F.struct("*").alias("row")).join(
+        kept,
+        same(F.col("row.doc_id"), F.col("kept.doc_id")) & (F.xxhash64("row.text") == F.col("kept.text_key")),
+        "left_semi",
+    )
+    # A row that repeats both passes the join as often as it occurs.
+    repeated = judged.groupBy("doc_id", "text_key").count().filter("count > 1").take(1)
+    return rows.select("row.*").dropDuplicates(["doc_id", "text"]) if repeated else rows.select("row.*")

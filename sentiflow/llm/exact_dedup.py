@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.common import lower_ascii, read_documents, same, stored
+from sentiflow.llm.common import kept_rows, lower_ascii, read_documents, stored
 
 # At least 1,024 characters, then up to the next sentence or line end; texts
 # without such ends are cut every 16,384 characters.
@@ -95,19 +95,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    found = stored(exact_duplicates(docs), "exact-duplicates")
-    kept = found.filter("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")
-    )
-    once = docs.join(
-        kept,
-        same(docs["doc_id"], F.col("kept_id"))
-        & (F.xxhash64(docs["text"]) == F.col("kept_key")),
-        "left_semi",
-    )
-    # A row that repeats both id and text passes the join as often as it occurs.
-    repeated = found.groupBy("doc_id", "text_key").count().filter("count > 1").take(1)
-    return once.dropDuplicates(["doc_id", "text"]) if repeated else once
+    return kept_rows(docs, stored(exact_duplicates(docs), "exact-duplicates"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

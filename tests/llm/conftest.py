@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, id int"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, kept string, kept_id int"
 
 
 def made_up_rows() -> list[tuple]:
