@@ -142,7 +142,7 @@ def restore_token_list(c: Column | str) -> Column:
         },
     )
     # Without its strings, a list is a pair of brackets around commas and blanks.
-    frame = F.regexp_replace(text, r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", "")
+    frame = F.regexp_replace(text, r"""(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\"""", "")
     return F.when(frame.rlike(r"\A\s*\[[\s,]*\]\s*\z"), parsed)
 
 

@@ -1,18 +1,26 @@
-"""CSV corpora with declared schemas.
+"""CSV corpora with declared schemas, read in splits.
 
 The raw corpus is headerless with six fields; the prepared corpus has a header,
 an unnamed index column, a label and a printed token list. Schemas are always
-declared, so no inference pass reads the data twice. A doubled quote inside a
-quoted field is one quote (``escape='"'``). Only a newline ends a line, so
-carriage returns in text stay as they are. Quoted fields may hold line breaks,
-which needs multi-line parsing; that reads each file as one unit, so large
-corpora should be stored as many files.
+declared. A doubled quote inside a quoted field is one quote (``escape='"'``).
+Only a newline ends a line, so carriage returns in text stay as they are.
+
+Quoted fields may hold line breaks. Spark's own reader then reads each file in
+one task, so batch reads go another way: a line starts a record if an even number
+of quotes stands before it in its file. One pass counts the quotes of each split,
+a second one joins the lines of each record within its split. Only records that
+cross the border of a split are put together afterwards.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sentiflow.schemas import PREPARED_CSV, RAW_CORPUS
 
@@ -20,53 +28,114 @@ from sentiflow.schemas import PREPARED_CSV, RAW_CORPUS
 # string. The reader's null marker is set to a character that does not occur
 # in text so that the two stay distinct.
 NULL_MARKER = "\u0000"
+FORMAT = {"escape": '"', "nullValue": NULL_MARKER, "lineSep": "\n"}
 
+_SPLIT = ["file", "start"]
+# A record, or a piece of one that crosses splits: ``opens`` where it begins in this
+# split, ``first`` where it is the first of its file.
+_RECORDS = "file string, start long, record string, whole boolean, opens boolean, first boolean"
+_RECORD_ROWS = pa.schema(
+    {
+        "file": pa.string(), "start": pa.int64(), "record": pa.string(),
+        "whole": pa.bool_(), "opens": pa.bool_(), "first": pa.bool_(),
+    }
+)
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read the headerless labelled corpus as ``_c0 int, _c1 .. _c5 string``."""
-    return (
-        spark.read.schema(RAW_CORPUS)
-        .option("header", "false")
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("lineSep", "\n")
-        .option("multiLine", str(multi_line).lower())
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
 
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each record. Splits come one after the other, each with its
+    lines in order; ``inside`` tells whether a split begins within quotes."""
+    split, lines, odd, opens, first = None, [], False, False, False
 
-def read_prepared_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read prepared corpus files: file_name, row_id, score and printed words."""
-    df = (
-        spark.read.schema(PREPARED_CSV)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("lineSep", "\n")
-        .option("multiLine", str(multi_line).lower())
-        .csv(path)
+    def row(whole: bool) -> dict:
+        return dict(zip(("file", "start"), split)) | {
+            "record": "\n".join(lines), "whole": whole, "opens": opens, "first": first
+        }
+
+    for batch in batches:
+        rows = []
+        quotes = pc.count_substring(batch["value"], '"').to_numpy(zero_copy_only=False)
+        columns = [batch[c].to_pylist() for c in ("file", "start", "inside", "value")]
+        for file, start, inside, value, n in zip(*columns, (quotes & 1).astype(bool).tolist()):
+            if (file, start) != split:
+                if lines:
+                    rows.append(row(False))
+                split, lines, odd, opens, first = (file, start), [], inside, not inside, start == 0
+            lines.append(value)
+            odd ^= n
+            if not odd:
+                rows.append(row(opens))
+                lines, opens, first = [], True, False
+        yield pa.RecordBatch.from_pylist(rows, _RECORD_ROWS)
+    if lines:
+        yield pa.RecordBatch.from_pylist([row(False)], _RECORD_ROWS)
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as text: ``file``, ``record`` and whether it is the
+    ``first`` of its file. Quoted fields may hold line breaks."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
+    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*_SPLIT).agg(F.sum(quotes).alias("quotes")).select(
+        *_SPLIT, (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside")
     )
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), "row_id", "score", "words"
+    # One row per split. A shuffle would lose the order of the lines.
+    placed = lines.join(F.broadcast(splits), _SPLIT)
+    found = placed.select(*_SPLIT, "inside", "value").mapInArrow(_records, _RECORDS)
+
+    pieces = found.where("not whole")
+    up_to_here = Window.partitionBy("file").orderBy("start", "opens")
+    joined = (
+        pieces.withColumn("number", F.count_if("opens").over(up_to_here))
+        .groupBy("file", "number")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("start", "opens", "record"))).alias("pieces"),
+            F.bool_or("first").alias("first"),
+        )
+        .select("file", F.array_join("pieces.record", "\n").alias("record"), "first")
+    )
+    return found.where("whole").select("file", "record", "first").unionByName(joined)
+
+
+def _source_name(path: str) -> Column:
+    """The name of a file; of one stored in parts, that of its folder ``file_name=...``."""
+    folder = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
+    return F.when(folder != "", folder).otherwise(F.element_at(F.split(path, "/"), -1)).alias("file_name")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
+    """Read CSV files with a declared schema, large ones in many tasks; adds ``file_name``."""
+    records = csv_records(spark, path).where(F.trim("record") != "")
+    if header:
+        records = records.where(~F.col("first"))
+    fields = F.from_csv("record", schema.simpleString()[len("struct<") : -1].replace(":", " "), FORMAT)
+    return records.select(_source_name("file"), fields.alias("row")).select(
+        "file_name", "row.*"
     )
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the headerless labelled corpus as ``_c0 int, _c1 .. _c5 string``."""
+    return read_csv(spark, path, RAW_CORPUS).drop("file_name")
+
+
+def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read prepared corpus files: file_name, row_id, score and printed words."""
+    return read_csv(spark, path, PREPARED_CSV, header=True)
+
+
 def stream_prepared_csv(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream prepared corpus files arriving in a folder (schema declared)."""
-    reader = (
-        spark.readStream.schema(PREPARED_CSV)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("lineSep", "\n")
-        .option("multiLine", "true")
-    )
+    """Stream prepared corpus files arriving in a folder (schema declared).
+
+    A stream reads each arriving file in one task, so large ones should arrive in parts.
+    """
+    reader = spark.readStream.schema(PREPARED_CSV).options(header="true", multiLine="true", **FORMAT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(path)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"), "row_id", "score", "words"
-    )
+    return df.select(_source_name("_metadata.file_path"), "row_id", "score", "words")
