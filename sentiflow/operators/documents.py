@@ -31,19 +31,18 @@ def result_documents(scored: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def current_documents(docs: DataFrame) -> DataFrame:
-    """The latest document per post_id plus ``n_copies`` stored for it."""
+    """The latest document per post_id plus ``n_copies`` stored for it.
+
+    Where documents have a ``line_id``, those made from a feed line are newer than
+    all others, and the largest ``line_id`` is the latest.
+    """
+    order = [c for c in ("line_id", "scored_at", "doc_id") if c in docs.columns]
+    columns = [*order, "original", "result"]
     latest = docs.groupBy("post_id").agg(
-        F.max(F.struct("scored_at", "doc_id", "original", "result")).alias("d"),
+        F.max(F.struct(*columns)).alias("d"),
         F.count(F.lit(1)).alias("n_copies"),
     )
-    return latest.select(
-        "post_id",
-        F.col("d.doc_id").alias("doc_id"),
-        F.col("d.original").alias("original"),
-        F.col("d.result").alias("result"),
-        F.col("d.scored_at").alias("scored_at"),
-        "n_copies",
-    )
+    return latest.select("post_id", "d.*", "n_copies")
 
 
 def attach_scores(posts: DataFrame, docs: DataFrame) -> DataFrame:

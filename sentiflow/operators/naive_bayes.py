@@ -134,11 +134,12 @@ class NaiveBayesModel:
             )
         return self._broadcast
 
-    def predict_vector(self, vector: Column | str) -> Column:
-        """Predicted label (int) of a hashed term-count vector column."""
+    def _weigh(self, vector: Column | str, result, result_type: T.DataType) -> Column:
+        """``result(weights, labels)`` with a row of weights per label, log prior plus
+        log likelihoods, for a batch of hashed term-count vectors."""
         bc = self._model_broadcast()
 
-        def predict(v: pa.Array) -> pa.Array:
+        def weigh(v: pa.Array) -> pa.Array:
             model = bc.value
             log_lik, log_prior, labels = model["log_lik"], model["log_prior"], model["labels"]
             n = len(v)
@@ -153,11 +154,26 @@ class NaiveBayesModel:
                     scores[c] += np.bincount(
                         owner, weights=log_lik[c, flat_idx] * flat_val, minlength=n
                     )
+            return result(scores, labels)
+
+        udf = F.arrow_udf(weigh, result_type)
+        return udf(F.col(vector) if isinstance(vector, str) else vector)
+
+    def predict_vector(self, vector: Column | str) -> Column:
+        """Predicted label (int) of a hashed term-count vector column."""
+
+        def best(scores: np.ndarray, labels: np.ndarray) -> pa.Array:
             return pa.array(labels[np.argmax(scores, axis=0)].astype(np.int32), pa.int32())
 
-        udf = F.arrow_udf(predict, T.IntegerType())
-        c = F.col(vector) if isinstance(vector, str) else vector
-        return udf(c)
+        return self._weigh(vector, best, T.IntegerType())
+
+    def label_weights(self, vector: Column | str) -> Column:
+        """The weight of every label, in the order of ``labels``, for a vector column."""
+
+        def every(scores: np.ndarray, labels: np.ndarray) -> pa.Array:
+            return pa.array(list(scores.T), pa.list_(pa.float64()))
+
+        return self._weigh(vector, every, T.ArrayType(T.DoubleType()))
 
     def predict(
         self, df: DataFrame, words_col: str = "words", output_col: str = "prediction"

@@ -71,3 +71,39 @@ def length_quantiles(
         F.explode(F.arrays_zip(qs.alias("q"), F.col("vals").alias("value"))).alias("z"),
         "n",
     ).select(group_col, F.col("z.q").alias("q"), F.col("z.value").cast("int").alias("value"), "n")
+
+
+# Daily summaries track so many terms; of a period's tokens, estimates then miss
+# less than one in a thousand.
+TRACKED = 16_384
+
+
+def store_daily_terms(tokens: DataFrame, path: str, tracked: int = TRACKED) -> None:
+    """Store one summary of bounded size per day of ``tokens`` (``day``, ``words``).
+
+    Days already stored are replaced, all others stay, so a new day is added from
+    its own posts alone.
+    """
+    terms = explode_rows(tokens, F.col("words"), "term", ("day",)).where("day is not null and term is not null")
+    summary = F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("summary")
+    daily = terms.groupBy("day").agg(summary, F.count(F.lit(1)).alias("total"))
+    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def period_terms(daily: DataFrame, k: int = 100, tracked: int = TRACKED, min_share: float = 1 / 500) -> DataFrame:
+    """Up to ``k`` frequent terms of each calendar month and each week from Monday,
+    from the summaries of :func:`store_daily_terms` alone. Terms whose estimate stays
+    below ``min_share`` of the period's tokens are left out."""
+    periods = F.array(
+        F.struct(F.lit("month").alias("period"), F.trunc("day", "month").alias("first_day")),
+        F.struct(F.lit("week").alias("period"), F.trunc("day", "week").alias("first_day")),
+    )
+    merged = (
+        daily.select(F.explode(periods).alias("p"), "summary", "total")
+        .groupBy("p.period", "p.first_day")
+        .agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"), F.sum("total").alias("total"))
+    )
+    top = merged.select("period", "first_day", "total", F.expr(f"explode(approx_top_k_estimate(summary, {k}))").alias("t"))
+    return top.where(F.col("t.count") >= F.col("total") * min_share).select(
+        "period", "first_day", F.col("t.item").alias("term"), F.col("t.count").alias("n_est")
+    )

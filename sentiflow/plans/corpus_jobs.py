@@ -316,3 +316,12 @@ def prepare_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     target = session.new_run_folder(spark, "prepared_corpus")
     return store_prepared(raw_corpus(spark, tables_dir), target)
+
+
+def period_terms(spark: SparkSession, tables_dir: str, summaries: str | None = None) -> DataFrame:
+    """The most frequent terms of every week and month, from stored daily summaries."""
+    summaries = summaries or session.new_run_folder(spark, "daily_terms")
+    posts = corpus_for_text_work(spark, tables_dir)
+    sketches.store_daily_terms(posts.select(C.posted_day().alias("day"), X.clean_tokens("_c5").alias("words")), summaries)
+    daily = spark.read.parquet(summaries)
+    return sketches.period_terms(daily.withColumn("day", F.col("day").cast("date")))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sentiflow import session
 from sentiflow.operators import documents as D
+from sentiflow.operators.naive_bayes import NaiveBayesModel
+from sentiflow.operators.scoring import score_text
+from sentiflow.plans.model_jobs import fit_standard_model
 from sentiflow.sinks import documents as store
 from sentiflow.sources import feed as SF
 from sentiflow.sources.tables import read_table
@@ -43,7 +46,42 @@ def upsert_result_documents(
     that earlier merges made; by default a new one is started."""
     target = target or session.new_run_folder(spark, "documents")
     store.merge_documents(spark, target, result_docs(spark, tables_dir))
-    return store.current_view(spark, target)
+    columns = ("post_id", "doc_id", "original", "result", "scored_at", "n_copies")
+    return store.current_view(spark, target).select(*columns)
+
+
+def rescore_documents(spark: SparkSession, target: str, model: NaiveBayesModel) -> DataFrame:
+    """Score the current document of every post in the store anew and store what changes.
+
+    Returns per post: ``old_prediction``, the ``result`` now stored and whether the
+    prediction ``changed``. Documents without text keep their result. Only buckets
+    with a new result are rewritten, so a second run with the same model writes none.
+    """
+    scored = score_text(store.current_view(spark, target).withColumnRenamed("result", "old"), model, "original")
+    new = F.struct("words", F.col("prediction").cast("int").alias("prediction"))
+    report = session.new_run_folder(spark, "rescored")
+    scored.withColumn("result", F.when(F.col("original").isNull(), F.col("old")).otherwise(new)).select(
+        *store.STORED_DOC.names, "old"
+    ).write.parquet(report)
+    rescored = spark.read.parquet(report)
+    store.merge_documents(spark, target, rescored.where(~F.col("result").eqNullSafe(F.col("old"))))
+    old = F.col("old.prediction")
+    return rescored.select(
+        "post_id",
+        old.alias("old_prediction"),
+        "result",
+        (~old.eqNullSafe(F.col("result.prediction"))).alias("changed"),
+    )
+
+
+def rescore_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Score every stored document again with the standard model and report which
+    posts change their label. ``target`` names an existing store; by default one is
+    made from the stored documents."""
+    if target is None:
+        target = session.new_run_folder(spark, "documents")
+        upsert_result_documents(spark, tables_dir, target)
+    return rescore_documents(spark, target, fit_standard_model(spark, tables_dir))
 
 
 def append_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,44 +174,119 @@ def train_logistic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit both models on one persisted feature table and compare held-out
-    accuracy; both models are saved, and training times are logged and stored
-    next to them rather than returned."""
-    run = session.new_run_folder(spark, "compare_models")
+def _fit_both(spark: SparkSession, train: DataFrame, run: str) -> tuple[NaiveBayesModel, LogisticModel]:
+    """Fit both models on hashed training rows and save them under ``run``; training
+    times are logged and stored next to them."""
+    timings = {}
+    start = time.perf_counter()
+    nb = train_naive_bayes(train, features_col="features", recipe=STANDARD_RECIPE)
+    nb.save(f"{run}/naive_bayes")
+    timings["naive_bayes_seconds"] = time.perf_counter() - start
+    start = time.perf_counter()
+    lr = train_logistic(train, features_col="features", recipe=STANDARD_RECIPE)
+    lr.save(f"{run}/logistic", spark)
+    timings["logistic_seconds"] = time.perf_counter() - start
+    log.info("training times: %s", timings)
+    session.write_json_settings(spark, f"{run}/timings", json.dumps(timings))
+    return nb, lr
+
+
+def _judged_by_both(spark: SparkSession, tables_dir: str, run: str) -> DataFrame:
+    """Held-out rows and whether each model predicts them right: ``nb``, ``lr``."""
     train = hash_tokens(training_rows(spark, tables_dir), "words", "features").select("score", "features")
-    test = hash_tokens(heldout_rows(spark, tables_dir), "words", "features").select("score", "features")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        timings = {}
-        start = time.perf_counter()
-        nb = train_naive_bayes(train, features_col="features", recipe=STANDARD_RECIPE)
-        nb.save(f"{run}/naive_bayes")
-        timings["naive_bayes_seconds"] = time.perf_counter() - start
-        start = time.perf_counter()
-        lr = train_logistic(train, features_col="features", recipe=STANDARD_RECIPE)
-        lr.save(f"{run}/logistic", spark)
-        timings["logistic_seconds"] = time.perf_counter() - start
-        log.info("training times: %s", timings)
-        session.write_json_settings(spark, f"{run}/timings", json.dumps(timings))
-
-        nb_scored = test.withColumn("prediction", nb.predict_vector("features"))
-        lr_scored = lr.predict_features(test, "features")
-        results = (
-            accuracy_of(nb_scored).select(F.lit("naive_bayes").alias("model"), "*")
-            .unionByName(accuracy_of(lr_scored).select(F.lit("logistic").alias("model"), "*"))
-            .collect()
-        )
+        nb, lr = _fit_both(spark, train, run)
     finally:
         train.unpersist()
-        test.unpersist()
+    test = hash_tokens(heldout_rows(spark, tables_dir), "words", "features").select("score", "features")
+    scored = lr.predict_features(test, "features").withColumn("by_nb", nb.predict_vector("features"))
+    return scored.select((F.col("by_nb") == F.col("score")).alias("nb"), (F.col("prediction") == F.col("score")).alias("lr"))
+
+
+def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit both models on one persisted feature table and compare held-out
+    accuracy; both models are saved, and training times are logged and stored
+    next to them rather than returned."""
+    judged = _judged_by_both(spark, tables_dir, session.new_run_folder(spark, "compare_models"))
+    found = judged.agg(
+        F.count_if("nb").alias("naive_bayes"), F.count_if("lr").alias("logistic"), F.count(F.lit(1)).alias("total")
+    ).first()
+    rows = [
+        (name, found[name], found.total, found[name] / found.total if found.total else None)
+        for name in ("naive_bayes", "logistic")
+    ]
+    return spark.createDataFrame(rows, "model string, correct long, total long, accuracy double")
+
+
+# How many test sets are drawn to see how far chance moves a difference.
+DRAWS = 200_000
+
+
+def difference_interval(first_only: int, second_only: int, total: int) -> tuple[float, float]:
+    """The middle 95% of (first_only - second_only) / total over test sets of the same
+    size drawn with replacement. Of a drawn row only matters which model alone is
+    right, so the draws follow from the three counts; the same counts give the same
+    interval."""
+    shares = np.array([first_only, second_only, total - first_only - second_only]) / total
+    drawn = np.random.default_rng(0).multinomial(total, shares, DRAWS)
+    low, high = np.quantile((drawn[:, 0] - drawn[:, 1]) / total, [0.025, 0.975])
+    return float(low), float(high)
+
+
+def model_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the difference in held-out accuracy between both models is real: its
+    95% interval over redrawn test sets, and whether that leaves out zero."""
+    judged = _judged_by_both(spark, tables_dir, session.new_run_folder(spark, "model_difference"))
+    total, nb, lr = judged.agg(
+        F.count(F.lit(1)), F.count_if(F.col("nb") & ~F.col("lr")), F.count_if(F.col("lr") & ~F.col("nb"))
+    ).first()
+    low, high = difference_interval(nb, lr, total) if total else (None, None)
+    row = (total, nb, lr, (nb - lr) / total if total else None, low, high, (low > 0 or high < 0) if total else None)
     return spark.createDataFrame(
-        [(r.model, r.correct, r.total, r.accuracy) for r in results],
-        "model string, correct long, total long, accuracy double",
+        [row],
+        "total long, naive_bayes_only long, logistic_only long, difference double, "
+        "lower double, upper double, is_real boolean",
     )
 
 
+# Training rows are judged by models fitted without their fold.
+FOLDS = 5
+# A label is contradicted when another one is so many times as likely.
+CONTRADICTED = 20
+
+
+def find_label_errors(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Training rows whose label the other folds clearly contradict, with the label
+    they suggest and by how much (``margin``, natural logarithm). The training rows
+    without them are stored at ``target``. A row whose label does not occur in the
+    other folds cannot be judged and stays."""
+    run = session.new_run_folder(spark, "label_errors")
+    rows = hash_tokens(training_rows(spark, tables_dir), "words", "features")
+    rows = rows.withColumn("fold", F.pmod("row_id", F.lit(FOLDS))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for fold in range(FOLDS):
+            others, held = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+            if others.take(1):
+                model = train_naive_bayes(others, features_col="features")
+                labels = F.array(*map(F.lit, model.labels))
+                held = held.withColumn("weights", model.label_weights("features"))
+                best = F.array_max("weights")
+                own = F.try_element_at("weights", F.nullif(F.array_position(labels, F.col("score")), F.lit(0)).cast("int"))
+                held = held.withColumn("prediction", labels[(F.array_position("weights", best) - 1).cast("int")])
+                held = held.withColumn("margin", best - own)
+            else:
+                held = held.selectExpr("*", "int(null) as prediction", "double(null) as margin")
+            columns = ("file_name", "row_id", "score", "words", "prediction", "margin")
+            held.select(*columns).write.parquet(f"{run}/judged/fold={fold}")
+    finally:
+        rows.unpersist()
+    judged = spark.read.parquet(f"{run}/judged")
+    contradicted = F.coalesce(F.col("margin") >= math.log(CONTRADICTED), F.lit(False))
+    judged.where(~contradicted).select("file_name", "row_id", "score", "words").write.parquet(target or f"{run}/clean")
+    return judged.where(contradicted).select("file_name", "row_id", "score", "prediction", "margin")
+
+
 def score_token_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score unlabelled token lists (used as given) with the standard model."""
     model = fit_standard_model(spark, tables_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentiflow import session
 from sentiflow.functions import text as X
 from sentiflow.functions.arrays import explode_rows
 from sentiflow.operators.scoring import score_text
@@ -90,3 +91,33 @@ def prediction_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("training_share", training_share)
         .withColumn("drift", F.col("share_positive") - F.col("training_share"))
     )
+
+
+def tag_sentiment(scored: DataFrame) -> DataFrame:
+    """Per hashtag the share of positive posts, and the share expected from all posts
+    of the same days. ``scored`` has ``day``, ``tags`` and ``positive`` (0 or 1)."""
+    days = scored.groupBy(F.col("day").alias("of")).agg(F.avg("positive").alias("expected"))
+    placed = scored.where(F.size("tags") > 0).join(days, F.col("day").eqNullSafe(F.col("of")))
+    return (
+        explode_rows(placed, F.col("tags"), "tag", ("positive", "expected"))
+        .groupBy("tag")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("positive").cast("long").alias("n_positive"),
+            F.avg("positive").alias("share_positive"),
+            F.avg("expected").alias("expected_share"),
+        )
+    )
+
+
+def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How positive the posts of each hashtag are, against all posts of the same days."""
+    scored = score_text(SF.accepted_posts(feed_history(spark, tables_dir)), fit_standard_model(spark, tables_dir))
+    run = session.new_run_folder(spark, "tagged_posts")
+    # Stored, so that posts are scored once for their days and their tags.
+    scored.select(
+        utc_day("created_at").alias("day"),
+        F.array_distinct(X.hashtags("text")).alias("tags"),
+        (F.col("prediction") == 4).cast("int").alias("positive"),
+    ).write.parquet(run)
+    return tag_sentiment(spark.read.parquet(run))

@@ -2,16 +2,23 @@
 
 The store is addressed by format, location and options, so a document
 database connector can be plugged in where one is installed; without one,
-JSON files in a folder serve as the collection. Appends never merge. The keyed
-merge keeps every distinct document by ``doc_id`` (a set union, so merging the
-same input twice or in any order gives the same table) and exposes the current
-document per post.
+JSON files in a folder serve as the collection. Appends never merge.
+
+The merged store keeps every distinct document (a set union, so merging the same
+input twice or in any order gives the same store) and exposes the current one of
+each post. Posts are dealt into buckets by a hash. A merge reads and writes only
+the buckets that new documents fall into, then publishes a list of where each
+bucket now lies. Readers follow one such list, so they see the store before a
+merge or after it, never a mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sentiflow import session
 from sentiflow.operators.documents import current_documents
@@ -20,6 +27,11 @@ from sentiflow.schemas import RESULT_DOC
 # JSON collections keep timestamps to the microsecond.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Merges rewrite whole buckets. Another number needs a new store.
+BUCKETS = 32
+STORED_DOC = StructType([*RESULT_DOC.fields, StructField("line_id", LongType())])
+CURRENT_DOC = StructType([*STORED_DOC.fields, StructField("n_copies", LongType())])
+
 
 def _options(fmt: str, options: dict | None) -> dict:
     base = dict(JSON_OPTIONS) if fmt == "json" else {}
@@ -58,44 +70,77 @@ def stream_documents(
     return reader.load(location) if location else reader.load()
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    out = []
-    for name in session.list_children(spark, target):
-        if name.startswith("version="):
-            try:
-                out.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
-    return sorted(out)
+def _latest_version(spark: SparkSession, target: str) -> int | None:
+    """The last published version. A list that was not written to its end does not count."""
+    for version in sorted(map(int, session.list_children(spark, f"{target}/versions")), reverse=True):
+        if "_SUCCESS" in session.list_children(spark, f"{target}/versions/{version}"):
+            return version
+    return None
+
+
+def _buckets(spark: SparkSession, target: str) -> dict[int, str]:
+    """The folder that holds each bucket in the latest version."""
+    version = _latest_version(spark, target)
+    if version is None:
+        return {}
+    listed = spark.read.schema("bucket int, folder string").parquet(f"{target}/versions/{version}")
+    return {r.bucket: r.folder for r in listed.collect()}
+
+
+def _read_buckets(spark: SparkSession, buckets: dict[int, str], table: str, schema: StructType) -> DataFrame:
+    paths = [f"{folder}/{table}/bucket={bucket}" for bucket, folder in sorted(buckets.items())]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("post_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    # Sorted by bucket, so that tasks write few files and a large bucket is many tasks' work.
+    placed = rows.select("*", _bucket())
+    placed.repartitionByRange("bucket", "post_id").write.partitionBy("bucket").parquet(path)
 
 
 def merge_documents(spark: SparkSession, target: str, docs: DataFrame) -> int:
-    """Merge documents into a keyed target table; returns the new version.
+    """Merge documents into the store at ``target``; returns its new version.
 
-    Each version holds every distinct document (by ``doc_id``) seen so far,
-    written as a new ``version=<n>`` folder so readers of the previous version
-    are never disturbed. Re-merging documents already present changes nothing;
-    one that comes again with a later ``scored_at`` replaces the earlier one.
+    Documents are the same if they agree in ``post_id``, ``doc_id`` and
+    ``line_id`` (the feed line that a document was made from, if any). One that
+    comes again replaces the earlier one, unless its ``scored_at`` is older.
+    Merging nothing publishes no version and returns the latest (-1 if none). Of two merges at the same time, one fails.
     """
-    versions = _versions(spark, target)
-    incoming = docs.select(*[F.col(f.name).cast(f.dataType) for f in RESULT_DOC.fields])
-    if versions:
-        previous = spark.read.parquet(f"{target}/version={versions[-1]}/docs")
-        incoming = previous.unionByName(incoming)
-    # Of a document written again, the latest version stays.
-    whole = F.struct(*[f.name for f in RESULT_DOC.fields])
-    latest = F.coalesce(F.max_by(whole, "scored_at"), F.first(whole))
-    merged = incoming.groupBy("doc_id").agg(latest.alias("latest")).select("latest.*")
-    new_version = (versions[-1] + 1) if versions else 0
-    folder = f"{target}/version={new_version}"
-    merged.write.mode("errorifexists").parquet(f"{folder}/docs")
-    current_documents(spark.read.parquet(f"{folder}/docs")).write.parquet(f"{folder}/current")
+    latest = _latest_version(spark, target)
+    if "line_id" not in docs.columns:
+        docs = docs.withColumn("line_id", F.lit(None))
+    fields = [F.col(f.name).cast(f.dataType) for f in STORED_DOC.fields]
+    new_version = 0 if latest is None else latest + 1
+    folder = f"{target}/data/{new_version}-{uuid.uuid4().hex[:8]}"
+    docs.select(*fields).write.parquet(f"{folder}/incoming")
+    incoming = spark.read.schema(STORED_DOC).parquet(f"{folder}/incoming")
+    touched = {r.bucket for r in incoming.select(_bucket()).distinct().collect()}
+    if not touched:
+        return new_version - 1
+
+    buckets = _buckets(spark, target)
+    earlier = _read_buckets(spark, {b: buckets[b] for b in touched & buckets.keys()}, "docs", STORED_DOC)
+    both = earlier.withColumn("new", F.lit(0)).unionByName(incoming.withColumn("new", F.lit(1)))
+    whole = F.struct(*STORED_DOC.names)
+    merged = both.groupBy("post_id", "doc_id", "line_id").agg(
+        F.max_by(whole, F.struct("scored_at", "new")).alias("latest")
+    )
+    _write_buckets(merged.select("latest.*"), f"{folder}/docs")
+    now = dict.fromkeys(touched, folder)
+    _write_buckets(current_documents(_read_buckets(spark, now, "docs", STORED_DOC)), f"{folder}/current")
+    listed = spark.createDataFrame(sorted((buckets | now).items()), "bucket int, folder string")
+    listed.coalesce(1).write.mode("errorifexists").parquet(f"{target}/versions/{new_version}")
     return new_version
 
 
 def current_view(spark: SparkSession, target: str) -> DataFrame:
-    """The current document per post of the latest merged version."""
-    versions = _versions(spark, target)
-    if not versions:
+    """The current document per post of the latest version, with ``n_copies`` stored
+    for the post and the ``line_id`` it was made from, if any."""
+    buckets = _buckets(spark, target)
+    if not buckets:
         raise FileNotFoundError(f"no merged documents under {target}")
-    return spark.read.parquet(f"{target}/version={versions[-1]}/current")
+    return _read_buckets(spark, buckets, "current", CURRENT_DOC)

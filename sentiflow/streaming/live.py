@@ -14,6 +14,7 @@ from sentiflow.functions import text as X
 from sentiflow.operators.naive_bayes import NaiveBayesModel
 from sentiflow.operators.scoring import decode_relay, score_text
 from sentiflow.session import list_children
+from sentiflow.sinks import documents as store
 from sentiflow.sources import feed as SF
 from sentiflow.streaming import runner
 from sentiflow.streaming.jobs import StoreWriter
@@ -25,8 +26,6 @@ GROUPS = 256
 IDS_PER_BATCH = 1 << 36
 
 _TEXT_DOCUMENTS = "doc_id long, value string, text string, words array<string>, prediction int"
-_RESULT = "struct<words:array<string>,prediction:int>"
-_FEED_DOCUMENTS = f"post_id long, line_id long, original string, result {_RESULT}"
 
 
 def parquet_store_writer(location: str) -> StoreWriter:
@@ -107,47 +106,33 @@ def score_text_feed(
 
 
 def merge_scored_feed(
-    spark: SparkSession, feed: DataFrame, stored: DataFrame, model_path: str, root: str, checkpoint: str
+    spark: SparkSession, feed: DataFrame, target: str, model_path: str, root: str, checkpoint: str
 ) -> DataFrame:
-    """Score the feed and merge it into ``stored`` documents by ``post_id``.
+    """Score the feed and merge each batch into the document store at ``target``,
+    where others see the scored posts as soon as the batch is merged.
 
-    Each batch writes its latest document per post to a folder of its own, and
-    the latest of all batches wins on reading, before any stored one. So a batch
-    costs no rewrite of the store, and merging it again changes nothing. Accepted
-    posts without a ``post_id`` are set aside under ``<root>/without_post_id``.
+    Documents from the feed are newer than all others, and the largest ``line_id``
+    of a post wins whatever the order of the batches, so merging a batch again
+    changes nothing. Accepted posts without a ``post_id`` are set aside under
+    ``<root>/without_post_id``. Returns the store's current documents.
     """
     model = NaiveBayesModel.load(spark, model_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scored = score_text(batch, model).select(
-            "post_id", "line_id", F.col("text").alias("original"),
+            F.lit(None).cast("long").alias("doc_id"), "post_id", "line_id", F.col("text").alias("original"),
             F.struct("words", F.col("prediction").cast("int").alias("prediction")).alias("result"),
+            F.col("received_at").alias("scored_at"),
         ).persist()
         try:
             scored.where(F.col("post_id").isNull()).write.mode("overwrite").parquet(
                 f"{root}/without_post_id/batch_id={batch_id}"
             )
-            latest_documents(scored.where(F.col("post_id").isNotNull())).write.mode("overwrite").parquet(
-                f"{root}/merged/batch_id={batch_id}"
-            )
+            store.merge_documents(spark, target, scored.where(F.col("post_id").isNotNull()))
         finally:
             scored.unpersist()
 
     runner.run(SF.accepted_posts(feed).writeStream.foreachBatch(merge), checkpoint)
-    older = stored.select(
-        "post_id", F.lit(None).cast("long").alias("line_id"), "original", F.col("result").cast(_RESULT).alias("result"),
-        F.lit(False).alias("from_feed"),
+    return store.current_view(spark, target).select(
+        "post_id", "original", "result", F.col("line_id").isNotNull().alias("from_feed")
     )
-    if list_children(spark, f"{root}/merged"):
-        merged = spark.read.schema(_FEED_DOCUMENTS).parquet(f"{root}/merged").drop("batch_id")
-        older = older.unionByName(merged.withColumn("from_feed", F.lit(True)))
-    return latest_documents(older.where(F.col("post_id").isNotNull())).drop("line_id")
-
-
-def latest_documents(docs: DataFrame) -> DataFrame:
-    """One document per ``post_id``: from the feed rather than stored (``from_feed``,
-    if there is such a column), then the one with the largest ``line_id``."""
-    others = [c for c in docs.columns if c != "post_id"]
-    order = [c for c in ("from_feed", "line_id", "original") if c in others]
-    latest = docs.groupBy("post_id").agg(F.max_by(F.struct(*others), F.struct(*order)).alias("latest"))
-    return latest.select("post_id", "latest.*")

@@ -55,3 +55,50 @@ def test_merge_is_idempotent_and_order_free(spark, odd):
     b = sorted(canon(r.asDict()) for r in store.current_view(spark, two).collect())
     assert a == b
     assert sum(r.n_copies for r in store.current_view(spark, one).collect()) == docs.count()
+
+
+DOC = "doc_id long, post_id long, original string, result struct<words:array<string>,prediction:int>, scored_at timestamp"
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, odd):
+    target = session.new_run_folder(spark, "store-test")
+    store.merge_documents(spark, target, spark.read.parquet(f"{odd}/result_docs.parquet"))
+    before = store._buckets(spark, target)
+    rows = [(None, 77, "from the feed", (["feed"], 4), None, 5), (None, 77, "older line", ([], 0), None, 3)]
+    new = spark.createDataFrame(rows, f"{DOC}, line_id long")
+    for _ in range(2):
+        store.merge_documents(spark, target, new)
+        after = store._buckets(spark, target)
+        assert sum(after[b] != before.get(b) for b in after) == 1
+        found = store.current_view(spark, target).where("post_id = 77").collect()
+        assert [(r.original, r.line_id, r.n_copies) for r in found] == [("from the feed", 5, 2)]
+    assert store.merge_documents(spark, target, new.limit(0)) == 2
+
+
+def test_readers_ignore_unfinished_versions(spark, odd):
+    target = session.new_run_folder(spark, "store-test")
+    docs = spark.read.parquet(f"{odd}/result_docs.parquet")
+    store.merge_documents(spark, target, docs)
+    want = store.current_view(spark, target).count()
+    unfinished = spark.createDataFrame([(0, "nowhere")], "bucket int, folder string").write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/versions/1")
+    assert store.current_view(spark, target).count() == want
+
+
+def test_rescoring_twice_changes_nothing(spark, sf001):
+    target = session.new_run_folder(spark, "store-test")
+    stored = {r.post_id: r for r in dj.upsert_result_documents(spark, sf001, target).collect()}
+    first = dj.rescore_store(spark, sf001, target).collect()
+    version = store._latest_version(spark, target)
+    again = dj.rescore_store(spark, sf001, target).collect()
+    assert store._latest_version(spark, target) == version
+    assert {r.post_id for r in first} == stored.keys() and any(r.changed for r in first)
+    assert not any(r.changed for r in again)
+    results = {r.post_id: r.result for r in first}
+    assert {r.post_id: r.result for r in again} == results
+    assert {r.post_id: r.result for r in store.current_view(spark, target).collect()} == results
+    for r in first:
+        old = stored[r.post_id]
+        assert r.old_prediction == (old.result.prediction if old.result else None)
+        if old.original is None:
+            assert r.result == old.result

@@ -96,15 +96,6 @@ def test_line_ids_do_not_depend_on_order_or_partitions(spark):
     assert len(set(ids)) == 6
 
 
-def test_latest_document_prefers_the_feed_then_the_last_line(spark):
-    docs = spark.createDataFrame(
-        [(1, None, "old", False), (1, 5, "x", True), (1, 7, "y", True), (2, None, "kept", False)],
-        "post_id long, line_id long, original string, from_feed boolean",
-    )
-    got = {(r.post_id, r.original, r.from_feed) for r in live.latest_documents(docs).collect()}
-    assert got == {(1, "y", True), (2, "kept", False)}
-
-
 def test_drift_and_preparations_cover_all_rows(spark, sf001):
     drift = tj.prediction_drift(spark, sf001).collect()
     assert sum(r.n for r in drift) == SF.accepted_posts(tj.feed_history(spark, sf001)).count()
