@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored by now.
+
+    It does so when the driver's JVM collects garbage. On a large heap that may be
+    long after, and the files of all steps would add up on the executors' disks.
+    """
+    gc.collect()  # Python's references to finished tables keep theirs in the JVM
+    spark.sparkContext._jvm.System.gc()
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else. ``lower`` does that on pure ASCII text
     and is several times as fast there as ``translate``."""
@@ -57,6 +68,7 @@ def kept_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` by their ``doc_id`` and hashed text
     (``text_key``) in ``judged``, all columns as they were; of rows that repeat
     both, one. ``judged`` has a row for each of ``docs``."""
+    release_shuffles(docs.sparkSession)
     kept = judged.filter("kept").select(F.struct("doc_id", "text_key").alias("kept"))
     rows = docs.select(F.struct("*").alias("row")).join(
         kept,
