@@ -42,6 +42,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.concatenate([[0], stops])[bounds[:-1]]
         starts = np.concatenate([[0], stops[:-1]]) - first[doc]
         stops = stops - first[doc]
+        stops[bounds[1:] - 1] -= 1  # no separator follows a text's last unit
         folded = pc.ascii_trim_whitespace(pc.ascii_lower(units))
         filled = pc.not_equal(folded, "").to_numpy(zero_copy_only=False)
         number = np.cumsum(filled)

@@ -145,3 +145,11 @@ def test_alignment_is_in_order_and_never_beats_the_best(text, notice):
 
 def test_scan_of_empty_table(no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
+
+
+def test_passages_end_within_the_text(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, f"{passage}. first"), (2, f"Second. {passage}"), (3, passage)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.start, r.stop) for r in passage_dedup.repeated_passages(made).collect()}
+    assert found == {2: (7, 8 + len(passage)), 3: (0, len(passage))}
