@@ -36,6 +36,10 @@ def rising_tags(posts: DataFrame, k: int = 10) -> DataFrame:
     tagged = posts.where(F.col("created_at").isNotNull()).select(
         utc_day("created_at").alias("day"), F.array_distinct(X.hashtags("text")).alias("tags")
     )
+    # Stored, so that posts are parsed once for their days and their tags.
+    run = session.new_run_folder(posts.sparkSession, "tagged_posts")
+    tagged.write.parquet(run)
+    tagged = posts.sparkSession.read.parquet(run)
     per_day = tagged.groupBy("day").agg(F.count(F.lit(1)).alias("n_day"))
     later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", DAYS_BEFORE)))
     week = per_day.select(later.alias("day"), "n_day").groupBy("day").agg(F.sum("n_day").alias("n_week"))
