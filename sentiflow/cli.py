@@ -16,6 +16,7 @@ import sys
 from sentiflow.plans import (
     batch_jobs,
     corpus_jobs,
+    daily_jobs,
     document_jobs,
     feed_jobs,
     model_jobs,
@@ -25,7 +26,7 @@ from sentiflow.plans import (
 )
 
 MODULES = (
-    corpus_jobs, model_jobs, feed_jobs, document_jobs, batch_jobs, trend_jobs, tuning_jobs, recovery_jobs
+    corpus_jobs, model_jobs, feed_jobs, document_jobs, batch_jobs, trend_jobs, tuning_jobs, recovery_jobs, daily_jobs
 )
 
 

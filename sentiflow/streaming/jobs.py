@@ -65,16 +65,18 @@ def capture_lines(
     batch_seconds: float = S.BATCH_INTERVAL_SECONDS,
     max_seconds: float | None = None,
 ) -> DataFrame:
-    """Store raw relay lines per micro-batch (fixed interval, checkpointed).
+    """Store raw lines per micro-batch (fixed interval, checkpointed), with their
+    ``line_id`` if they have one; socket and text lines do not.
 
     Each batch is written to ``<out_root>/batch_id=<n>``, replaced on replay.
     Stopping at ``max_seconds`` keeps the checkpoint; a rerun continues.
     """
-    writer = lines.select("line_id", "value").writeStream.foreachBatch(_overwrite_parquet(out_root))
+    raw = lines.select(*[c for c in lines.columns if c == "line_id"], "value")
+    writer = raw.writeStream.foreachBatch(_overwrite_parquet(out_root))
     runner.run(writer, checkpoint, processing_seconds=batch_seconds, max_seconds=max_seconds)
     if not _has_batches(spark, out_root):
-        return spark.createDataFrame([], "line_id long, value string, batch_id long")
-    return read_batches(spark, out_root).select("line_id", "value", "batch_id")
+        return spark.createDataFrame([], raw.withColumn("batch_id", F.lit(0).cast("long")).schema)
+    return read_batches(spark, out_root).select(*raw.columns, "batch_id")
 
 
 def write_text_batches(

@@ -328,3 +328,16 @@ def test_console_preview_runs(spark, tmp_path, relay_dir):
         assert query.lastProgress is not None
     finally:
         query.stop()
+
+
+def test_lines_without_ids_are_captured_once_each(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "1.txt").write_text("b\na\na\n")
+    target = (str(tmp_path / "out"), str(tmp_path / "ck"))
+    for arrived in ([], ["c"]):
+        if arrived:
+            (tmp_path / "lines" / "2.txt").write_text("c\n")
+        stream = spark.readStream.text(str(tmp_path / "lines"))
+        got = jobs.capture_lines(spark, stream, *target, batch_seconds=0.5)
+        assert got.columns == ["value", "batch_id"]
+        assert sorted(r.value for r in got.collect()) == ["a", "a", "b", *arrived]
