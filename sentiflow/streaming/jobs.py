@@ -14,12 +14,13 @@ post is scored on its own words and one micro-batch can carry any mix of labels.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sentiflow import settings as S
 from sentiflow.functions import text as X
@@ -281,47 +282,41 @@ def post_windows(
 
 # -- de-duplication -----------------------------------------------------------------
 
-_FIRST_DELIVERY = T.StructType(
-    [
-        T.StructField("post_id", T.LongType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-    ]
-)
-_SEEN = T.StructType([T.StructField("first_line_id", T.LongType())])
-
-
-def _first_delivery(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["line_id"].idxmin()]]
-        if best is None or int(row["line_id"].iloc[0]) < int(best["line_id"].iloc[0]):
-            best = row
-    if best is None:
-        return
-    state.update((int(best["line_id"].iloc[0]),))
-    yield best[["post_id", "line_id", "text", "received_at"]].reset_index(drop=True)
+# Posts that a task gathers before it keeps only the earliest line of each.
+GATHERED = 100_000
+
+
+def _earliest_lines(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    posts = pa.Table.from_batches(rows).sort_by("line_id")
+    post = posts["post_id"].combine_chunks().dictionary_encode("encode").indices
+    return posts.take(pa.array(np.unique(post.to_numpy(), return_index=True)[1])).to_batches()
+
+
+def _earliest_of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, n, limit = [], 0, GATHERED
+    for batch in batches:
+        rows.append(batch)
+        n += len(batch)
+        if n >= limit:
+            rows = _earliest_lines(rows)
+            n = sum(map(len, rows))
+            limit = 2 * n + GATHERED
+    if rows:
+        yield from _earliest_lines(rows)
 
 
 def first_deliveries(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep each post's first delivery (smallest line_id) from the feed stream.
 
     Seen post ids live in checkpointed state, so a restart never emits a post
-    again. State grows with the number of distinct posts.
+    again. State grows with the number of distinct posts. Of a post that comes
+    several times in a micro-batch, the state gets the earliest line only; lines
+    are thinned out before they are dealt by post, so that one post with very many
+    deliveries (or posts without an id) is no single task's work.
     """
     posts = SF.ingest_json_posts(feed).select("post_id", "line_id", "text", "received_at")
-    firsts = posts.groupBy("post_id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=_FIRST_DELIVERY,
-        stateStructType=_SEEN,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    thinned = posts.mapInArrow(_earliest_of_partition, posts.schema).repartition("post_id")
+    firsts = thinned.mapInArrow(_earliest_of_partition, posts.schema).dropDuplicates(["post_id"])
     return stream_to_table(spark, firsts, out, checkpoint)
 
 

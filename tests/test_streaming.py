@@ -8,6 +8,7 @@ import os
 import threading
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -341,3 +342,24 @@ def test_lines_without_ids_are_captured_once_each(spark, tmp_path):
         got = jobs.capture_lines(spark, stream, *target, batch_seconds=0.5)
         assert got.columns == ["value", "batch_id"]
         assert sorted(r.value for r in got.collect()) == ["a", "a", "b", *arrived]
+
+
+def test_earliest_line_of_each_post_is_all_that_a_task_passes_on():
+    n = jobs.GATHERED
+    posts = [None if i % 5 == 0 else i % 5 for i in range(3 * n)]
+    batch = pa.record_batch({"post_id": pa.array(posts, pa.int64()), "line_id": pa.array(range(3 * n, 0, -1), pa.int64())})
+    parts = (batch.slice(i, 10_000) for i in range(0, 3 * n, 10_000))
+    got = pa.Table.from_batches(jobs._earliest_of_partition(parts)).to_pylist()
+    assert {(r["post_id"], r["line_id"]) for r in got} == {(4, 1), (3, 2), (2, 3), (1, 4), (None, 5)}
+    assert len(got) == 5
+
+
+def test_first_deliveries_within_a_batch_and_without_ids(spark, tmp_path):
+    # made-up feed lines: every post comes three times, some have no id
+    line = '{"post_id": %s, "text": "t%d", "source": "<a>Chatter</a>", "place": {"country_code": "US"}}'
+    day = dt.datetime(2021, 12, 20)
+    rows = [(i, day, line % ("null" if i % 20 == 0 else i % 20, i)) for i in reversed(range(60))]
+    feed_dir = _write_chunks(spark, rows, FEED_LINES, str(tmp_path / "feed"), per_file=15)
+    feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=4)
+    got = jobs.first_deliveries(spark, feed, str(tmp_path / "out"), str(tmp_path / "ck")).collect()
+    assert sorted((r.line_id, r.post_id, r.text) for r in got) == [(i, i or None, f"t{i}") for i in range(20)]
