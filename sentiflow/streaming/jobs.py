@@ -414,7 +414,9 @@ def score_feed(
     back to raw and scored text if the store write fails.
     """
     model = NaiveBayesModel.load(spark, model_path)
-    checked = SF.validate_feed_lines(feed)
+    checked = SF.validate_feed_lines(feed).select(
+        "line_id", "received_at", "line", "status", "reason", "post_id", "text"
+    )
     store_root = f"{root}/store"
     write_docs = store_write or json_store_writer(store_root)
 

@@ -363,3 +363,21 @@ def test_first_deliveries_within_a_batch_and_without_ids(spark, tmp_path):
     feed = table_file_stream(spark, feed_dir, FEED_LINES, max_files_per_trigger=4)
     got = jobs.first_deliveries(spark, feed, str(tmp_path / "out"), str(tmp_path / "ck")).collect()
     assert sorted((r.line_id, r.post_id, r.text) for r in got) == [(i, i or None, f"t{i}") for i in range(20)]
+
+
+def test_live_scoring_keeps_only_the_columns_it_writes(spark, tmp_path, model_path, monkeypatch):
+    # made-up feed lines
+    line = '{"post_id": 1, "text": "good day", "source": "<a>Chatter for iPhone</a>", "place": {"country_code": "US"}}'
+    rows = [(1, dt.datetime(2021, 12, 20), line), (2, dt.datetime(2021, 12, 20), "not json")]
+    feed_dir = _write_chunks(spark, rows, FEED_LINES, str(tmp_path / "feed"), per_file=2)
+    kept, persist = [], type(spark.range(0)).persist
+
+    def noted(df, *args):
+        kept.append(set(df.columns))
+        return persist(df, *args)
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", noted)
+    feed = table_file_stream(spark, feed_dir, FEED_LINES)
+    root = jobs.score_feed(spark, feed, model_path, str(tmp_path / "root"), str(tmp_path / "ck"))
+    assert [r.line_id for r in jobs.stored_documents(spark, root).collect()] == [1]
+    assert kept == [{"line_id", "received_at", "line", "status", "reason", "post_id", "text"}]
