@@ -29,6 +29,8 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Merges rewrite whole buckets. Another number needs a new store.
 BUCKETS = 32
+# A bucket is written in so many parts at most, by a hash of the post.
+BUCKET_PARTS = 16
 STORED_DOC = StructType([*RESULT_DOC.fields, StructField("line_id", LongType())])
 CURRENT_DOC = StructType([*STORED_DOC.fields, StructField("n_copies", LongType())])
 
@@ -97,9 +99,9 @@ def _bucket() -> Column:
 
 
 def _write_buckets(rows: DataFrame, path: str) -> None:
-    # Sorted by bucket, so that tasks write few files and a large bucket is many tasks' work.
-    placed = rows.select("*", _bucket())
-    placed.repartitionByRange("bucket", "post_id").write.partitionBy("bucket").parquet(path)
+    # Dealt by hash, as ranges would first be sampled, which computes all rows twice.
+    part = F.pmod(F.hash("post_id"), F.lit(BUCKET_PARTS))
+    rows.select("*", _bucket()).repartition("bucket", part).write.partitionBy("bucket").parquet(path)
 
 
 def merge_documents(spark: SparkSession, target: str, docs: DataFrame) -> int:

@@ -102,3 +102,19 @@ def test_rescoring_twice_changes_nothing(spark, sf001):
         assert r.old_prediction == (old.result.prediction if old.result else None)
         if old.original is None:
             assert r.result == old.result
+
+
+def test_rows_are_computed_once_when_written_in_buckets(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    posts = spark.range(1_000).withColumnRenamed("id", "post_id").mapInArrow(noted, "post_id long")
+    store._write_buckets(posts, str(tmp_path / "docs"))
+    assert computed.value == 1_000
+    got = spark.read.parquet(str(tmp_path / "docs"))
+    assert sorted(r.post_id for r in got.collect()) == list(range(1_000))
+    assert got.select("bucket").distinct().count() == store.BUCKETS
