@@ -29,12 +29,10 @@ from sentiflow.llm.batches import hash_strings, mix, slices, split_words
 from sentiflow.llm.common import kept_rows, read_documents, release_shuffles, same, stored
 from sentiflow.llm.components import connected_components
 
-# Tokens that many documents share go last in both orders. They are counted in one
-# document out of SAMPLED, where so many must have them. At most MAX_COMMON of them
-# (the most frequent ones) are sent to every task, 8 bytes each. Which ones are
+# Tokens that so many documents share go last in both orders. At most MAX_COMMON of
+# them (the most frequent ones) are sent to every task, 8 bytes each. Which ones are
 # chosen affects the work, never the result.
-SAMPLED = 4
-COMMON = 3
+COMMON = 12
 MAX_COMMON = 1 << 20
 # Lists of common tokens are dealt into so many parts by document.
 PARTS = 64
@@ -99,6 +97,20 @@ def _early_tokens(size: int, percent: int):
     return tokens
 
 
+def _common_tokens(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Tokens that many documents have among their first ones, counted in all documents."""
+    return (
+        texts.select("text")
+        .mapInArrow(_early_tokens(size, percent), "token long")
+        .groupBy("token")
+        .count()
+        .filter(F.col("count") >= COMMON)
+        .orderBy(F.desc("count"), "token")
+        .limit(MAX_COMMON)
+        .select("token")
+    )
+
+
 def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values), kind))
@@ -507,18 +519,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    common = (
-        texts.filter(F.pmod("text_key", F.lit(SAMPLED)) == 0)
-        .select("text")
-        .mapInArrow(_early_tokens(size, percent), "token long")
-        .groupBy("token")
-        .count()
-        .filter(F.col("count") >= COMMON)
-        .orderBy(F.desc("count"), "token")
-        .limit(MAX_COMMON)
-        .select("token")
-        .toPandas()["token"]
-    )
+    common = _common_tokens(texts, size, percent).toPandas()["token"]
     often = spark.sparkContext.broadcast(np.sort(common.to_numpy(np.int64).view(np.uint64)))
     sets = _table(texts.mapInArrow(_prefixes(size, percent, often), _SETS), "ngram-sets")
 

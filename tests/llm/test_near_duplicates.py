@@ -97,3 +97,10 @@ def test_components_of_a_long_chain(spark):
     made = spark.createDataFrame(links, "a long, b long")
     found = {r.node: r.component for r in components.connected_components(made).collect()}
     assert found == dict.fromkeys(order, 0) | dict.fromkeys([100, 101, 102], 100)
+
+
+def test_common_tokens_are_counted_in_all_documents(spark):
+    n = similarity_join.COMMON
+    rows = [("One two three" + " " * i,) for i in range(n)] + [("four five six" + " " * i,) for i in range(n - 1)]
+    common = similarity_join._common_tokens(spark.createDataFrame(rows, "text string"), 3, 90)
+    assert common.count() == 1
