@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.batches import slices, spans, split_words
+from sentiflow.llm.batches import slices, split_words
 from sentiflow.llm.common import read_documents
 
 MAX_TOKENS = 2048
@@ -24,6 +24,9 @@ END_OF_TEXT = 1
 
 # Distinct words whose token ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+# So many new words are encoded as one text, with a mark between them.
+WORDS_AT_ONCE = 100
+MARK = "\x1e"
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
@@ -41,29 +44,48 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        mark = self._encoded([MARK])[0]
+        self.mark = int(mark[0]) if len(mark) == 1 else -1
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4") for encoding in made]
+
+    def _new_ids(self, words: list[str]) -> Iterator[bytes]:
+        """Token ids of each word. Calls for single words would cost more than
+        their encoding."""
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for group, ids in zip(groups, self._encoded([f" {MARK} ".join(group) for group in groups])):
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(group) - 1:
+                data, at = ids.tobytes(), 0
+                for end in [*(4 * marks).tolist(), len(data)]:
+                    yield data[at:end]
+                    at = end + 4
+            else:  # some word contains the mark
+                yield from (alone.tobytes() for alone in self._encoded(group))
 
     def _ids(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        made = self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)
-        for i, encoding in zip(new, made):
-            found[i] = np.array(encoding.ids, "<u4").tobytes()
+        for i, ids in zip(new, self._new_ids([words[i] for i in new])):
+            found[i] = ids
             if len(self.known) < REMEMBERED_WORDS:
-                self.known[words[i]] = found[i]
+                self.known[words[i]] = ids
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, each text's followed by the end token, and where
         the texts start in it."""
         words = split_words(texts)
-        by_word = self._ids(words.distinct.to_pylist())
-        sizes = np.fromiter(map(len, by_word), np.int64, len(by_word)) // 4
-        pool = np.frombuffer(b"".join(by_word), "<u4")
-        lengths = sizes[words.codes]
-        at = np.concatenate([[0], np.cumsum(lengths)])[words.starts]
-        ids = pool[spans((np.cumsum(sizes) - sizes)[words.codes], lengths)]
-        n_texts = len(texts)
-        return np.insert(ids, at[1:], END_OF_TEXT), at + np.arange(n_texts + 1)
+        end = np.array([END_OF_TEXT], "<u4").tobytes()
+        by_word = pa.array([*self._ids(words.distinct.to_pylist()), end], pa.binary())
+        # The end token is one more word of every text.
+        codes = np.insert(words.codes, words.starts[1:], len(by_word) - 1)
+        placed = by_word.take(pa.array(codes))
+        _, offsets, ids = placed.buffers()
+        at = np.frombuffer(offsets, np.int32, len(codes) + 1)[words.starts + np.arange(len(words.starts))]
+        return np.frombuffer(ids, "<u4", at[-1] // 4), at.astype(np.int64) // 4
 
 
 def cut(n_tokens: np.ndarray, longest: int = MAX_TOKENS) -> tuple[np.ndarray, np.ndarray]:

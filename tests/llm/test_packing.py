@@ -57,3 +57,20 @@ ENCODER = packing.WordEncoder(packing.default_tokenizer()) if "TOKENIZER_DIR" in
 def test_words_encode_as_whole_texts_do(texts):
     ids, starts = ENCODER.encode(pa.array(texts, pa.string()))
     assert [list(ids[a:b]) for a, b in zip(starts, starts[1:])] == plain_ids(texts)
+
+
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    calls, encoded = [], encoder._encoded
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: calls.extend(texts) or encoded(texts))
+    texts = [" ".join(f"word{i},x{i}" for i in range(1000)), None, "word1,x1 new"]
+    ids, starts = encoder.encode(pa.array(texts, pa.string()))
+    assert [list(ids[a:b]) for a, b in zip(starts, starts[1:])] == plain_ids(texts)
+    assert len(calls) < 20
+
+
+def test_words_that_contain_the_mark_or_a_special_token():
+    # Made up for the test: control characters and token names inside words.
+    texts = [f"a{packing.MARK}b c", packing.MARK, f"x {packing.MARK} y!", "up<|endoftext|>on <|ENDOFTEXT|> it"]
+    ids, starts = packing.WordEncoder(packing.default_tokenizer()).encode(pa.array(texts))
+    assert [list(ids[a:b]) for a, b in zip(starts, starts[1:])] == plain_ids(texts)
