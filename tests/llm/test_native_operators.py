@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import duckdb
 
 from sentiflow.llm import exact_dedup, host_quality, line_dedup, mixing
+from sentiflow.llm.common import stored
 
 BLANKS = " \t\n\x0b\f\r"
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -114,6 +115,18 @@ def test_hosts_that_mostly_fail_lose_all_documents(spark):
     assert kept == {i for i, text, host in rows if i >= 1000 and text == good}
 
 
+def test_low_quality_is_dropped_without_storing_texts(docs, rows, monkeypatch):
+    made = []
+    monkeypatch.setattr(host_quality, "stored", lambda df, label: made.append(stored(df, label)) or made[-1])
+    kept = host_quality.drop_low_quality(docs)
+    tables = [table.collect() for table in made]
+    assert tables and not any("one two\nthree" in str(r) or "no id" in str(r) for t in tables for r in t)
+    judged = Counter(r.doc_id for r in host_quality.judge_documents(docs).collect() if r.kept)
+    assert kept.columns == docs.columns
+    found = Counter(map(tuple, kept.collect()))
+    assert found == Counter(r for r in rows if r[0] in judged) and found.total() == judged.total()
+
+
 def plain_targets(sizes: dict) -> dict:
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
     weight = {s: i % 3 + 1 for i, s in enumerate(order)}
