@@ -54,8 +54,16 @@ def split_words(texts: pa.Array) -> Words:
 
 def hash_strings(values: pa.Array) -> np.ndarray:
     """A 64-bit hash per string."""
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(v) for v in values.to_pylist()), np.uint64, len(values))
+    # Several times as fast as to_pylist, which makes an Arrow scalar of each value first.
+    strings = values.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
+
+
+def sorted_set(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For as many as a text has, sorting takes a
+    fraction of the time of ``np.unique``, which fills a hash table."""
+    found = np.sort(hashes)
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sentiflow.llm.batches import hash_strings, mix, slices, split_words
+from sentiflow.llm.batches import hash_strings, mix, slices, sorted_set, split_words
 from sentiflow.llm.common import kept_rows, read_documents, release_shuffles, same, stored
 from sentiflow.llm.components import connected_components
 
@@ -75,7 +75,7 @@ def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     whole = rolled(hashes, size)
     for start, stop in zip(words.starts, words.starts[1:]):
         n = stop - start
-        yield np.unique(whole[start : stop - size + 1] if n >= size else rolled(hashes[start:stop], n)[:n])
+        yield sorted_set(whole[start : stop - size + 1] if n >= size else rolled(hashes[start:stop], n)[:n])
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -116,28 +116,38 @@ def _lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values), kind))
 
 
+def _set_hashes(tokens: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One hash per set of tokens; set ``i`` stands at ``ends[i]`` to ``ends[i + 1]``."""
+    # Running sums may overflow; their differences are right all the same.
+    total = np.append(np.uint64(0), np.cumsum(mix(tokens)))
+    return pa.array(_signed(mix(np.diff(total[ends]))))
+
+
 def _prefixes(size: int, percent: int, shared):
     def prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for part in slices(batches):
-            numbers, first, second = [], [], []
-            for s in ngram_sets(part["text"], size):
+            sets = list(ngram_sets(part["text"], size))
+            ends = np.cumsum([0, *map(len, sets)])
+            tokens = np.concatenate(sets)
+            at = np.searchsorted(common, tokens)
+            known = common[np.minimum(at, len(common) - 1)] == tokens if len(common) else np.zeros(len(tokens), bool)
+            first, n_rare, second, spare = [], [], [], []
+            for s, often in zip(sets, np.split(known, ends[1:-1])):
                 p = prefix_length(len(s), percent)
-                at = np.searchsorted(common, s)
-                often = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 # Only the first 2 * p tokens were counted; any later one may be common.
-                n_rare = min(np.count_nonzero(~often[: 2 * p]), p)
+                n_rare.append(min(np.count_nonzero(~often[: 2 * p]), p))
                 rare, often = s[~often], s[often]
                 first.append(_signed(np.concatenate([rare[:p], often[: max(p - len(rare), 0)]])))
-                backwards = np.concatenate([rare[::-1], often[::-1]])[: max(SECOND_PREFIXES * p, SECOND_AT_LEAST)]
+                length = max(SECOND_PREFIXES * p, SECOND_AT_LEAST)
+                backwards = np.concatenate([rare[::-1][:length], often[::-1]])[:length]
                 second.append(backwards.astype(np.uint32).view(np.int32))
-                sums = mix(np.array([mix(s).sum(), mix(s ^ np.uint64(1)).sum()], np.uint64))
-                numbers.append((len(s), *_signed(sums), n_rare, len(backwards) - p))
-            n, node, check, n_rare, spare = np.array(numbers, np.int64).reshape(-1, 5).T
+                spare.append(len(backwards) - p)
             yield pa.record_batch(
                 [
-                    part["doc_id"], part["text_key"], pa.array(n), pa.array(node), pa.array(check),
-                    _lists(first, pa.int64()), pa.array(n_rare.astype(np.int32)), _lists(second, pa.int32()), pa.array(spare.astype(np.int32)),
+                    part["doc_id"], part["text_key"], pa.array(np.diff(ends)),
+                    _set_hashes(tokens, ends), _set_hashes(tokens ^ np.uint64(1), ends),
+                    _lists(first, pa.int64()), pa.array(n_rare, pa.int32()), _lists(second, pa.int32()), pa.array(spare, pa.int32()),
                 ],
                 ["doc_id", "text_key", "n", "node", "check", "prefix", "n_rare", "second", "spare"],
             )

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from sentiflow.llm import components, similarity_join
+from sentiflow.llm import batches, components, similarity_join
 
 
 def plain_components(rows, size, percent):
@@ -52,6 +54,41 @@ def near_copies():
     return [*rows, rows[3], (None, rows[5][1])]
 
 
+def test_ngram_sets_do_not_depend_on_the_batch(monkeypatch):
+    texts = [text for _, text in near_copies()]
+    rows = pa.record_batch([pa.array(range(len(texts)))] * 2 + [pa.array(texts)], ["doc_id", "text_key", "text"])
+
+    class Common:
+        value = np.zeros(0, np.uint64)
+
+    def found():
+        return pa.Table.from_batches(similarity_join._prefixes(3, 90, Common)([rows])).to_pylist()
+
+    together = found()
+    monkeypatch.setattr(batches, "SLICE_BYTES", 1)
+    assert found() == together
+    sets = list(similarity_join.ngram_sets(pa.array(texts), 3))
+    assert [s.tolist() for s in sets] == [sorted(set(s.tolist())) for s in sets]
+    # The same set has the same hash, and only the same set.
+    nodes = {(r["node"], r["check"]) for r in together}
+    assert len(nodes) == len({r["node"] for r in together}) == len({tuple(s.tolist()) for s in sets})
+
+
+def test_texts_are_hashed_together(monkeypatch):
+    class Common:
+        value = np.zeros(0, np.uint64)
+
+    def calls(n):
+        texts = pa.array([f"text number {i} of many" for i in range(n)])
+        rows = pa.record_batch([pa.array(range(n))] * 2 + [texts], ["doc_id", "text_key", "text"])
+        made = []
+        monkeypatch.setattr(similarity_join, "mix", lambda h: made.append(h) or batches.mix(h))
+        list(similarity_join._prefixes(3, 90, Common)([rows]))
+        return len(made)
+
+    assert calls(500) == calls(5)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates(spark, size, percent):
     rows = near_copies()
