scan_raw_csv: read CSV splits again only where a record crosses them

Symptom: Reading headerless CSV back scanned the files three times and ran the Python step that joins the lines of a record twice over all of them.
Evidence: Two stages of the plan read the same 1,606,495 lines through the same Python step. The second one looked for records that cross the border of two splits and found none.
Fix: The first pass already counts the quotes of each split, which tells where a border lies inside a quoted field. Only the lines of such splits go through the second search. Where there are none, Spark leaves the scan out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 358 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.77 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2870 -> 1449 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.98 -> 40.98 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 669 -> 377 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.79 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,8 +8,8 @@ Only a newline ends a line, so carriage returns in text stay as they are.
 Quoted fields may hold line breaks. Spark's own reader then reads each file in
 one task, so batch reads go another way: a line starts a record if an even number
 of quotes stands before it in its file. One pass counts the quotes of each split,
-a second one joins the lines of each record within its split. Only records that
-cross the border of a split are put together afterwards.
+a second one joins the lines of each record within its split. Only splits with a
+border inside a record are read once more, to put those records together.
 """
 
 from __future__ import annotations
@@ -78,15 +78,19 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value"
     )
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy(*_SPLIT).agg(F.sum(quotes).alias("quotes")).select(
-        *_SPLIT, (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside")
+    up_to_end = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.groupBy(*_SPLIT).agg(F.sum(quotes).alias("quotes"))
+    splits = counted.withColumn("before", F.sum("quotes").over(up_to_end) - F.col("quotes")).select(
+        *_SPLIT, (F.col("before") % 2 == 1).alias("inside"), ((F.col("before") + F.col("quotes")) % 2 == 1).alias("cut")
     )
-    # One row per split. A shuffle would lose the order of the lines.
-    placed = lines.join(F.broadcast(splits), _SPLIT)
-    found = placed.select(*_SPLIT, "inside", "value").mapInArrow(_records, _RECORDS)
 
-    pieces = found.where("not whole")
+    def records_in(some: DataFrame) -> DataFrame:
+        # One row per split. A shuffle would lose the order of the lines.
+        placed = lines.join(F.broadcast(some), _SPLIT)
+        return placed.select(*_SPLIT, "inside", "value").mapInArrow(_records, _RECORDS)
+
+    # Mostly there are no such splits, and then Spark leaves out this scan.
+    pieces = records_in(splits.where("inside or cut")).where("not whole")
     up_to_here = Window.partitionBy("file").orderBy("start", "opens")
     joined = (
         pieces.withColumn("number", F.count_if("opens").over(up_to_here))
@@ -97,7 +101,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         )
         .select("file", F.array_join("pieces.record", "\n").alias("record"), "first")
     )
-    return found.where("whole").select("file", "record", "first").unionByName(joined)
+    return records_in(splits).where("whole").select("file", "record", "first").unionByName(joined)
 
 
 def _source_name(path: str) -> Column:

@@ -41,3 +41,24 @@ def test_lists_with_very_long_tokens_are_restored(spark):
     tokens = ["x" * 100_000, "it's " * 20_000, '"' * 1000]
     made = spark.createDataFrame([(repr(tokens),), ("['" + "a" * 100_000,)], "words string")
     assert [r[0] for r in made.select(restore_token_list("words")).collect()] == [tokens, None]
+
+
+def test_files_are_scanned_again_only_for_records_across_splits(spark, tmp_path):
+    schema = "_c0 int, _c1 string, _c2 string, _c3 string, _c4 string, _c5 string"
+    rows = [(4, str(i), 'a "quoted" word', None, "", "") for i in range(50)]
+    split = [(0, "50", "line\n" * 40, None, None, "end")]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        scans = []
+        for name, made in (("short", rows), ("long", rows + split)):
+            write_csv(spark.createDataFrame(made, schema).coalesce(1), f"{tmp_path}/{name}")
+            found = read_raw_csv(spark, f"{tmp_path}/{name}")
+            assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, made))
+            plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            scans.append(plan.count("MapInArrow"))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert scans == [1, 2]
