write_csv: join the lines of CSV records with Arrow

Symptom: Reading back the CSV that was just written spent much of its time in Python, on a loop over every line.
Evidence: For 10,000 lines the step that joins the lines of a record took 92 ms or more, nearly all of it for turning Arrow values into Python objects and back.
Fix: Where records end is worked out for a whole batch from its quote counts, and Arrow joins the lines. Lines that are not valid UTF-8 no longer stop the reader.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 621 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 4.77 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2896 -> 1298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 40.98 -> 40.98 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 582 -> 322 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.79 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,9 @@ border inside a record are read once more, to put those records together.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,30 +47,41 @@ _RECORD_ROWS = pa.schema(
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of each record. Splits come one after the other, each with its
     lines in order; ``inside`` tells whether a split begins within quotes."""
-    split, lines, odd, opens, first = None, [], False, False, False
-
-    def row(whole: bool) -> dict:
-        return dict(zip(("file", "start"), split)) | {
-            "record": "\n".join(lines), "whole": whole, "opens": opens, "first": first
-        }
+    # ``left`` has the lines of a record that has not ended yet.
+    split, left, odd, opens, first = None, [], False, False, False
+
+    def rows(lines: list[pa.Array], ends: list[int], ended: bool) -> pa.RecordBatch:
+        """Records of one split, by where they end. Only the first may have begun before it."""
+        lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.concat_arrays(lines))
+        later = np.arange(len(ends)) > 0
+        opened = later | opens
+        file, start = (pa.repeat(pa.scalar(x), len(ends)) for x in split)
+        flags = [pa.array(x) for x in (opened & ended, opened, ~later & first)]
+        return pa.RecordBatch.from_arrays([file, start, pc.binary_join(lists, "\n"), *flags], schema=_RECORD_ROWS)
 
     for batch in batches:
-        rows = []
         quotes = pc.count_substring(batch["value"], '"').to_numpy(zero_copy_only=False)
-        columns = [batch[c].to_pylist() for c in ("file", "start", "inside", "value")]
-        for file, start, inside, value, n in zip(*columns, (quotes & 1).astype(bool).tolist()):
+        files = batch["file"].dictionary_encode().indices.to_numpy()
+        moves = np.flatnonzero(np.diff(files) | np.diff(batch["start"].to_numpy())) + 1
+        for i, j in pairwise([0, *moves.tolist(), len(batch)] if len(batch) else []):
+            file, start, inside = (batch[c][i].as_py() for c in ("file", "start", "inside"))
             if (file, start) != split:
-                if lines:
-                    rows.append(row(False))
-                split, lines, odd, opens, first = (file, start), [], inside, not inside, start == 0
-            lines.append(value)
-            odd ^= n
-            if not odd:
-                rows.append(row(opens))
-                lines, opens, first = [], True, False
-        yield pa.RecordBatch.from_pylist(rows, _RECORD_ROWS)
-    if lines:
-        yield pa.RecordBatch.from_pylist([row(False)], _RECORD_ROWS)
+                if left:
+                    yield rows(left, [sum(map(len, left))], False)
+                split, left, odd, opens, first = (file, start), [], inside, not inside, start == 0
+            lines = batch["value"].slice(i, j - i)
+            open_after = (np.cumsum(quotes[i:j]) + odd) % 2
+            odd = bool(open_after[-1])
+            ends = (np.flatnonzero(open_after == 0) + 1).tolist()
+            if ends:
+                before = sum(map(len, left))
+                yield rows([*left, lines], [before + end for end in ends], True)
+                left, opens, first = [], True, False
+                lines = lines.slice(ends[-1])
+            if len(lines):
+                left.append(lines)
+    if left:
+        yield rows(left, [sum(map(len, left))], False)
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from sentiflow.functions.text import restore_token_list
 from sentiflow.sinks.files import write_csv
-from sentiflow.sources.csv import FORMAT, read_raw_csv
+from sentiflow.sources.csv import FORMAT, _records, read_raw_csv
 
 
 def made_up_rows() -> list[tuple]:
@@ -62,3 +63,28 @@ def test_files_are_scanned_again_only_for_records_across_splits(spark, tmp_path)
         for key, value in before.items():
             spark.conf.set(key, value)
     assert scans == [1, 2]
+
+
+def test_bytes_that_are_not_utf8_do_not_stop_the_reader(spark, tmp_path):
+    # Made-up lines in Latin-1, one of them with a line break in its text.
+    (tmp_path / "latin.csv").write_bytes('4,1,,,,café\n0,2,,,,"é\né"\n'.encode("latin-1"))
+    found = read_raw_csv(spark, str(tmp_path / "latin.csv")).collect()
+    assert [(r[0], r[1]) for r in found] == [(4, "1"), (0, "2")]
+    assert [r[5] for r in found] == ["caf\ufffd", "\ufffd\n\ufffd"]
+
+
+def test_records_do_not_depend_on_how_lines_are_batched():
+    lines = ["a", '"b', "", 'c"', '"d""', '"', "", '"e', "f"]
+    places = [("one", 0, False)] * 6 + [("one", 90, True)] * 2 + [("two", 0, False)]
+    names = ["file", "start", "inside", "value"]
+    batch = pa.RecordBatch.from_pylist([dict(zip(names, (*p, v))) for p, v in zip(places, lines)])
+    expected = [
+        ("one", 0, "a", True, True, True),
+        ("one", 0, '"b\n\nc"', True, True, False),
+        ("one", 0, '"d""\n"', True, True, False),
+        ("one", 90, '\n"e', False, False, False),
+        ("two", 0, "f", True, True, True),
+    ]
+    for size in (1, 2, 4, 9):
+        parts = [batch.slice(0, 0), *(batch.slice(i, size) for i in range(0, len(lines), size))]
+        assert [tuple(r.values()) for b in _records(parts) for r in b.to_pylist()] == expected
